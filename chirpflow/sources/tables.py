@@ -22,11 +22,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one table (a Parquet file or a folder of them)."""
+    """Streaming read of one table (a Parquet file or a folder of them).
+
+    The path is given as a one-character glob so that a table stored as a
+    single file streams the same way as a folder of part files.
+    """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
 
 def read_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
