@@ -395,3 +395,53 @@ def lexicon_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     sc = (F.when(F.col("polarity").isNull(), "none").when(F.col("polarity") > 0, "positive")
           .when(F.col("polarity") < 0, "negative").otherwise("neutral"))
     return j.groupBy("label", sc.alias("scored")).agg(F.count(F.lit(1)).alias("statuses"))
+
+
+def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of each author's profile with validity intervals."""
+    from chirpflow.operators.sequences import profile_versions
+    s = statuses(spark, data_dir).select(
+        F.col("user.id_str").alias("user_id"), "created_at", "id_str", "collected_at",
+        "user.screen_name", "user.location", "user.description")
+    return profile_versions(s)
+
+
+def bot_like_accounts(spark: SparkSession, data_dir: str, span_seconds: int = 600,
+                      threshold: int = 20) -> DataFrame:
+    """Authors with at least ``threshold`` distinct statuses inside some span."""
+    from chirpflow.operators.sequences import bursts
+    s = statuses(spark, data_dir).select(
+        F.col("user.id_str").alias("user_id"), "id_str", "created_at")
+    distinct = s.groupBy("user_id", "id_str").agg(F.min("created_at").alias("created_at"))
+    b = bursts(distinct, span_seconds)
+    return b.where(F.col("burst") >= threshold)
+
+
+def upserted_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the record table holds once every status has been merged: the
+    enriched record of each kept id's latest version (batch equivalent)."""
+    from chirpflow.operators.records import enrich
+    return enrich(deduped(spark, data_dir), lexicon(spark, data_dir))
+
+
+def sentiment_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = upserted_records(spark, data_dir)
+    hour = F.date_trunc("hour", F.to_timestamp("created_at", "yyyy-MM-dd HH:mm:ss"))
+    return r.groupBy(hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("statuses"), F.avg("polarity").alias("avg_polarity"),
+        F.avg("subjectivity").alias("avg_subjectivity"),
+        F.count_if(F.col("polarity") > 0).alias("positive"),
+        F.count_if(F.col("polarity") < 0).alias("negative"))
+
+
+def sentiment_extremes_by_day(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    r = upserted_records(spark, data_dir).withColumn(
+        "day", F.to_date(F.to_timestamp("created_at", "yyyy-MM-dd HH:mm:ss")))
+    pos = ranking.top_k_per_group(
+        r.where(F.col("polarity") > 0).withColumn("side", F.lit("positive")), ["day"],
+        [F.col("polarity").desc(), id_number("id_tweet").asc(), F.col("id_tweet")], k)
+    neg = ranking.top_k_per_group(
+        r.where(F.col("polarity") < 0).withColumn("side", F.lit("negative")), ["day"],
+        [F.col("polarity").asc(), id_number("id_tweet").asc(), F.col("id_tweet")], k)
+    cols = ["day", "side", "rank", "id_tweet", "polarity", "cleaned_tweet"]
+    return pos.select(*cols).unionByName(neg.select(*cols))

@@ -73,3 +73,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/chirpflow-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_context_checkpoint(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` write under the shared folder."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(spark)}/chirpflow-checkpoints")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
