@@ -15,10 +15,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "chirpflow",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "8g",
+                  extra: dict | None = None) -> SparkSession:
     """A session configured the way the jobs expect: UTC, AQE on, no UI."""
     builder = (
         SparkSession.builder.master(master).appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
