@@ -15,8 +15,12 @@ def id_number(c: Column | str = "id_str") -> Column:
 
 
 def latest_version_key() -> Column:
-    """Order of versions of one status: later collection, then higher counts."""
-    return F.struct("collected_at", "retweet_count", "favorite_count")
+    """Order of versions of one status: later collection, then higher counts.
+
+    Versions equal on all three are the same status; the greatest text,
+    lang and source (null lowest) break what is left, so reruns agree.
+    """
+    return F.struct("collected_at", "retweet_count", "favorite_count", "text", "lang", "source")
 
 
 def dedupe_statuses(df: DataFrame) -> DataFrame:

@@ -31,3 +31,11 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def medium_dir(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    return path
