@@ -82,18 +82,22 @@ def profile_versions(rows: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
     """Maximal runs of equal (screen_name, location, description) per author.
 
     ``rows`` has user_id, created_at, id_str, collected_at and the three
-    profile fields.  Nulls compare equal; text compares exactly.
+    profile fields.  Nulls compare equal; text compares exactly.  Exact
+    copies are collapsed into one weighted row first and the profile fields
+    end the ordering, so every window pass sees the same total order.
     """
-    order = ["created_at", "id_str", "collected_at"]
-    profile = F.struct("screen_name", "location", "description")
-    d = with_bucket(rows, "created_at", bucket_seconds)
+    fields = ["screen_name", "location", "description"]
+    order = ["created_at", "id_str", "collected_at", *fields]
+    weighted = rows.groupBy("user_id", *order).agg(F.count(F.lit(1)).alias("_w"))
+    profile = F.struct(*fields)
+    d = with_bucket(weighted, "created_at", bucket_seconds)
     d = with_previous(d, "user_id", order, profile, "_prev")
     d = d.withColumn("_change", F.col("_prev").isNull()
                      | ~F.col("_prev").eqNullSafe(profile))
     d = running_count(d, "user_id", order, "_change", "version")
     versions = d.groupBy("user_id", "version").agg(
         F.min_by(profile, F.struct(*order)).alias("_p"),
-        F.min("created_at").alias("valid_from"), F.count(F.lit(1)).alias("statuses"))
+        F.min("created_at").alias("valid_from"), F.sum("_w").alias("statuses"))
     nxt = versions.select("user_id", (F.col("version") - 1).alias("version"),
                           F.col("valid_from").alias("valid_to"))
     return (versions.join(nxt, ["user_id", "version"], "left")
