@@ -37,14 +37,18 @@ def decode_body(data: Column | str = "data", strict: bool = False) -> Column:
     return F.validate_utf8(text) if strict else F.try_validate_utf8(text)
 
 
-def parse_record(body: Column, data: Column) -> Column:
-    """struct(<13 record fields>, status, corrupt_record) of a message body."""
-    v = J.parse_variant(body)
+def parse_status(body: Column, data: Column, v: Column) -> Column:
+    """'null', 'invalid_utf8', 'invalid_json' or 'ok' for a parsed body."""
     types_ok = J.all_types_ok(v, {f"$.{k}": t for k, t in RECORD_JSON_TYPES.items()})
-    status = (F.when(data.isNull(), F.lit(STATUS_NULL))
-              .when(body.isNull(), F.lit(STATUS_INVALID_UTF8))
-              .when(J.is_object(v) & types_ok, F.lit(STATUS_OK))
-              .otherwise(F.lit(STATUS_INVALID_JSON)))
+    return (F.when(data.isNull(), F.lit(STATUS_NULL))
+            .when(body.isNull(), F.lit(STATUS_INVALID_UTF8))
+            .when(J.is_object(v) & types_ok, F.lit(STATUS_OK))
+            .otherwise(F.lit(STATUS_INVALID_JSON)))
+
+
+def parse_record(body: Column, status: Column, v: Column) -> Column:
+    """struct(<13 record fields>, status, corrupt_record) from a body, its
+    parse status and its VARIANT (pass columns: each is used many times)."""
     ok = status == STATUS_OK
     fields = []
     for f in RECORD_SCHEMA.fields:
@@ -54,6 +58,22 @@ def parse_record(body: Column, data: Column) -> Column:
                     F.when(~ok, body).alias("corrupt_record"))
 
 
+def with_parsed_body(df, data: str = "data", body: str | None = None):
+    """Add ``_body`` (decoded text, unless ``body`` names a text column),
+    ``_v`` (its VARIANT), ``_status`` and ``_p`` (the parsed record).
+
+    Each step is its own column because later steps refer to it many times;
+    a column is computed once where a repeated expression would be
+    recomputed at every reference.
+    """
+    if body is None:
+        df = df.withColumn("_body", decode_body(data))
+        body = "_body"
+    df = df.withColumn("_v", J.parse_variant(F.col(body)))
+    df = df.withColumn("_status", parse_status(F.col(body), F.col(data), F.col("_v")))
+    return df.withColumn("_p", parse_record(F.col(body), F.col("_status"), F.col("_v")))
+
+
 # Characters a lenient base64 reader keeps; everything else is dropped first.
 BASE64_NOISE = "[^A-Za-z0-9+/=]"
 # Standard padded base64: whole quads, '=' only as final padding.

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chirpflow.functions.payload import STATUS_OK, decode_body, encode_record, parse_record
+from chirpflow.functions.payload import (
+    STATUS_OK, decode_body, encode_record, parse_record, with_parsed_body)
 from chirpflow.schemas import RECORD_FIELDS
 
 DEFAULT_WINDOW = "1 minute"
@@ -27,14 +28,14 @@ def decode_payload(df: DataFrame, strict: bool = False) -> DataFrame:
 
 def parse_payload(df: DataFrame) -> DataFrame:
     """Envelopes to records with a parse status; bad rows keep their text."""
-    parsed = df.select("message_id", "publish_time",
-                       parse_record(decode_body("data"), F.col("data")).alias("_p"))
+    parsed = with_parsed_body(df.select("message_id", "publish_time", "data"))
     return parsed.select("message_id", "publish_time", "_p.*")
 
 
 def parse_status(df: DataFrame) -> DataFrame:
     """Envelopes with only their parse status (no field extraction kept)."""
-    return df.withColumn("status", parse_record(decode_body("data"), F.col("data"))["status"])
+    return with_parsed_body(df).withColumn("status", F.col("_status")) \
+        .drop("_body", "_v", "_status", "_p")
 
 
 def encode_payload(records: DataFrame) -> DataFrame:

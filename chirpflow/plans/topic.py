@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.functions import json_checks as J
-from chirpflow.functions.payload import STATUS_OK, decode_base64_text
+from chirpflow.functions.payload import STATUS_OK, decode_base64_text, with_parsed_body
 from chirpflow.operators import filters, ranking, records, topic
 from chirpflow.plans.common import lexicon, statuses, table
 from chirpflow.schemas import RECORD_FIELDS
@@ -72,8 +72,7 @@ def quarantine_bad_payloads(spark: SparkSession, data_dir: str,
     One pass over the topic writes both outputs; the quarantine is returned.
     """
     out = output_dir or new_run_dir(spark, "quarantine")
-    parsed = _topic(spark, data_dir).withColumn(
-        "_p", topic.parse_record(topic.decode_body("data"), F.col("data")))
+    parsed = with_parsed_body(_topic(spark, data_dir))
     good = parsed["_p.status"] == STATUS_OK
     routed = parsed.select(
         "message_id", "publish_time",

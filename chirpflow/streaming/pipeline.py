@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.functions.payload import parse_record
+from chirpflow.functions.payload import with_parsed_body
 from chirpflow.functions.sentiment import Lexicon
 from chirpflow.schemas import RECORD_FIELDS
 from chirpflow.session import new_run_dir, use_utc
@@ -38,6 +38,6 @@ def collect_to_archive(spark: SparkSession, data_dir: str, run_dir: str | None =
 def archived_records(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Archive lines split at the last comma, bodies parsed back into records."""
     lines = topic_jobs.split_archive_line(topic_jobs.read_archive(spark, archive_dir))
-    parsed = lines.withColumn("_p", parse_record(F.col("body"), F.col("body")))
+    parsed = with_parsed_body(lines, data="body", body="body")
     return parsed.select(*[F.col(f"_p.{f}").alias(f) for f in RECORD_FIELDS],
                          "window_start", "shard_id")
