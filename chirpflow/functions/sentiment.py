@@ -76,27 +76,50 @@ class Lexicon:
         return cls(tuple((r.token, r.kind, float(r.polarity), float(r.subjectivity),
                           float(r.intensity)) for r in rows))
 
-    def map_column(self) -> Column:
-        if not self.entries:
+    @staticmethod
+    def _map(entries) -> Column:
+        if not entries:
             return F.create_map().cast(T.MapType(T.StringType(), _ENTRY_TYPE))
-        keys = F.array(*[F.lit(e[0]) for e in self.entries])
+        keys = F.array(*[F.lit(e[0]) for e in entries])
         values = F.array(*[
             F.struct(F.lit(e[1]).alias("kind"), F.lit(e[2]).alias("polarity"),
                      F.lit(e[3]).alias("subjectivity"), F.lit(e[4]).alias("intensity"))
-            for e in self.entries])
+            for e in entries])
         return F.map_from_arrays(keys, values)
 
+    def map_column(self) -> Column:
+        """token -> struct(kind, polarity, subjectivity, intensity)."""
+        return self._map(self.entries)
+
+    def lookup(self, token: Column) -> Column:
+        """The token's entry, or null.
+
+        A literal map is searched key by key, so the entries are split by
+        first letter: one short search picks the letter, a second the token.
+        """
+        by_letter: dict[str, list] = {}
+        for e in self.entries:
+            by_letter.setdefault(e[0][:1], []).append(e)
+        if not by_letter:
+            return F.lit(None).cast(_ENTRY_TYPE)
+        outer = F.map_from_arrays(F.array(*[F.lit(k) for k in sorted(by_letter)]),
+                                  F.array(*[self._map(by_letter[k]) for k in sorted(by_letter)]))
+        return F.try_element_at(F.try_element_at(outer, F.substring(token, 1, 1)), token)
+
     def scores(self, cleaned: Column) -> Column:
         """struct(polarity, subjectivity) of cleaned text."""
-        return sentiment_scores(cleaned, self.map_column())
+        return sentiment_scores(cleaned, self.lookup)
 
 
 def _is(entry: Column, kind: str) -> Column:
     return F.coalesce(entry.getField("kind") == F.lit(kind), F.lit(False))
 
 
-def sentiment_scores(cleaned: Column, lexicon_map: Column) -> Column:
-    """Fold over the tokens once, carrying the two previous lexicon entries."""
+def sentiment_scores(cleaned: Column, lookup) -> Column:
+    """Fold over the tokens once, carrying the two previous lexicon entries.
+
+    ``lookup`` maps a token column to its lexicon entry (or null).
+    """
     tokens = score_tokens(cleaned)
     null_entry = F.lit(None).cast(_ENTRY_TYPE)
     start = F.struct(
@@ -125,7 +148,7 @@ def sentiment_scores(cleaned: Column, lexicon_map: Column) -> Column:
             F.when(n == 0, F.lit(0.0)).otherwise(acc.getField("ss") / n).alias("subjectivity"))
 
     # One map lookup per token, then one fold over the looked-up entries.
-    entries = F.transform(tokens, lambda t: F.try_element_at(lexicon_map, t))
+    entries = F.transform(tokens, lookup)
     folded = F.aggregate(entries, start, step, finish)
     empty = F.struct(F.lit(None).cast("double").alias("polarity"),
                      F.lit(None).cast("double").alias("subjectivity"))

@@ -273,11 +273,11 @@ def bigram_counts(spark: SparkSession, data_dir: str, min_count: int = 5) -> Dat
 
 def lexicon_coverage_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     lex = lexicon(spark, data_dir)
-    m = lex.map_column()
-    toks = _tokens(deduped(spark, data_dir)).select("lang", "tokens")
-    known = F.size(F.filter("tokens", lambda t: F.map_contains_key(m, t)))
-    terms = F.size(F.filter("tokens", lambda t: F.coalesce(
-        F.try_element_at(m, t).getField("kind") == "term", F.lit(False))))
+    toks = _tokens(deduped(spark, data_dir)).select(
+        "lang", "tokens", F.transform("tokens", lex.lookup).alias("entries"))
+    known = F.size(F.filter("entries", lambda e: e.isNotNull()))
+    terms = F.size(F.filter("entries", lambda e: F.coalesce(
+        e.getField("kind") == "term", F.lit(False))))
     agg = toks.groupBy("lang").agg(
         F.sum(F.size("tokens")).cast("long").alias("tokens"),
         F.sum(known).cast("long").alias("known"), F.sum(terms).cast("long").alias("terms"))
@@ -286,9 +286,9 @@ def lexicon_coverage_by_language(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def unknown_words_top(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    m = lexicon(spark, data_dir).map_column()
+    lex = lexicon(spark, data_dir)
     toks = _tokens(deduped(spark, data_dir)).select(
-        "id_str", F.explode(F.filter("tokens", lambda t: ~F.map_contains_key(m, t))).alias("word"))
+        "id_str", F.explode(F.filter("tokens", lambda t: lex.lookup(t).isNull())).alias("word"))
     counts = toks.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"),
                                       F.count_distinct("id_str").alias("statuses"))
     top = ranking.top_k(counts, [F.col("occurrences").desc(), F.col("word").asc()], k)

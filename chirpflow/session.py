@@ -40,12 +40,21 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for job outputs and checkpoints.
 
     Taken from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
-    folder).  Raises when neither is set: a machine-local fallback would break
-    as soon as a second executor joined.
+    folder).  In local mode, where every task runs on this machine, a fresh
+    temporary folder is set when neither is given.  On a cluster it raises
+    instead: a machine-local folder would break as soon as a second executor
+    joined.
     """
     value = spark.conf.get(CHECKPOINT_CONF, None)
     if not value:
@@ -53,6 +62,10 @@ def shared_dir(spark: SparkSession) -> str:
             value = spark.sparkContext.getCheckpointDir()
         except Exception:
             value = None
+    if not value and _is_local(spark):
+        import tempfile
+        value = tempfile.mkdtemp(prefix="chirpflow-local-")
+        spark.conf.set(CHECKPOINT_CONF, value)
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder all executors share")
