@@ -15,8 +15,8 @@ from chirpflow.session import ensure_context_checkpoint
 def _keep(df: DataFrame, round_no: int) -> DataFrame:
     """Materialise a round's state in the shared checkpoint folder.
 
-    Checkpointing every round keeps each round's plan flat (a persisted but
-    un-checkpointed chain grows its logical plan every round).
+    Checkpointing every round keeps each round's plan one round long, and a
+    lost executor costs at most one round of recomputation.
     """
     return df.checkpoint(eager=True)
 
@@ -33,6 +33,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
+    # The edge list is read every round: materialise it once.
+    edges = _keep(edges.select("src", "dst"), 0)
     out_deg = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("outdeg"))
     state = (nodes.join(out_deg, "node", "left")
              .select("node", F.coalesce("outdeg", F.lit(0)).alias("outdeg"),
@@ -53,7 +55,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         stats = new.agg(F.sum(F.abs(F.col("new_rank") - F.col("rank"))).alias("delta"),
                         F.sum(F.when(F.col("outdeg") == 0, F.col("new_rank"))).alias("dangling")
                         ).first()
-        old = state
         state = new.select("node", "outdeg", F.col("new_rank").alias("rank"))
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
@@ -83,7 +84,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
                   .select("node", "comp", F.least("c1", F.coalesce("c2", "c1")).alias("new_comp")))
         jumped = _keep(jumped, round_no)
         changed = jumped.where(F.col("new_comp") != F.col("comp")).limit(1).count()
-        old = labels
         labels = jumped.select("node", F.col("new_comp").alias("comp"))
         if changed == 0:
             break
