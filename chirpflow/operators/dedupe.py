@@ -23,13 +23,25 @@ def latest_version_key() -> Column:
     return F.struct("collected_at", "retweet_count", "favorite_count", "text", "lang", "source")
 
 
-def dedupe_statuses(df: DataFrame) -> DataFrame:
-    """One row per id_str: the most recently collected version, unchanged.
+VERSION_COLUMNS = ["collected_at", "retweet_count", "favorite_count", "text", "lang", "source"]
 
-    ``max_by`` is a partial aggregate, so copies collapse map-side before the
-    shuffle and only one row per id per partition crosses the network.
+
+def dedupe_statuses(df: DataFrame, columns: list[str] | None = None,
+                    user_fields: list[str] | None = None) -> DataFrame:
+    """One row per id_str: the most recently collected version.
+
+    ``columns`` limits the returned columns (all by default) and
+    ``user_fields`` narrows the user struct to those fields, so the scan and
+    the shuffle carry only what the caller reads.  ``max_by`` is a partial
+    aggregate: copies collapse map-side before the shuffle.
     """
-    cols = [c for c in STATUS_COLUMNS if c != "id_str"]
-    latest = df.groupBy("id_str").agg(
-        F.max_by(F.struct(*cols), latest_version_key()).alias("_row"))
-    return latest.select("id_str", *[F.col(f"_row.{c}").alias(c) for c in cols])
+    wanted = [c for c in (columns or STATUS_COLUMNS) if c != "id_str"]
+    if user_fields is not None and "user" not in wanted:
+        wanted.append("user")
+    carried = list(dict.fromkeys(wanted + VERSION_COLUMNS))
+    src = df
+    if user_fields is not None:
+        src = src.withColumn("user", F.struct(*[F.col(f"user.{f}").alias(f) for f in user_fields]))
+    latest = src.groupBy("id_str").agg(
+        F.max_by(F.struct(*carried), latest_version_key()).alias("_row"))
+    return latest.select("id_str", *[F.col(f"_row.{c}").alias(c) for c in wanted])

@@ -53,26 +53,30 @@ def add_scores(df: DataFrame, lexicon: Lexicon, cleaned_col: str = "cleaned_twee
 
 
 def to_records(df: DataFrame, lexicon: Lexicon, keep: Iterable[str] = ()) -> DataFrame:
-    """Statuses to enriched records, plus any ``keep`` columns after them."""
+    """Statuses to enriched records, plus any ``keep`` columns after them.
+
+    Only the nested fields a record needs are selected, so the Parquet scan
+    reads user.location, user.description, user.followers_count and the point
+    array, not the whole user and coordinates structs.
+    """
     staged = df.select(
-        *[F.col(c) for c in ("id_str", "created_at", "user", "coordinates",
-                             "retweet_count", "favorite_count")],
-        clean_text(strip_non_ascii(F.col("text"))).alias("cleaned_tweet"),
-        *[F.col(c).alias(f"_keep_{c}") for c in keep])
-    scored = add_scores(staged, lexicon)
-    return scored.select(
         F.col("id_str").alias("id_tweet"),
         format_created_at("created_at").alias("created_at"),
-        "cleaned_tweet",
-        F.when(F.col("polarity").isNotNull(),
-               F.array(F.col("polarity"), F.col("subjectivity"))).alias("sentiment"),
-        "polarity", "subjectivity",
+        clean_text(strip_non_ascii(F.col("text"))).alias("cleaned_tweet"),
         strip_non_ascii(F.col("user.location")).alias("user_location"),
         strip_non_ascii(F.col("user.description")).alias("user_description"),
         F.col("user.followers_count").alias("user_followers_count"),
         point_longitude().alias("longitude"),
         point_latitude().alias("latitude"),
         "retweet_count", "favorite_count",
+        *[F.col(c).alias(f"_keep_{c}") for c in keep])
+    scored = add_scores(staged, lexicon)
+    return scored.select(
+        "id_tweet", "created_at", "cleaned_tweet",
+        F.when(F.col("polarity").isNotNull(),
+               F.array(F.col("polarity"), F.col("subjectivity"))).alias("sentiment"),
+        "polarity", "subjectivity", "user_location", "user_description",
+        "user_followers_count", "longitude", "latitude", "retweet_count", "favorite_count",
         *[F.col(f"_keep_{c}").alias(c) for c in keep])
 
 

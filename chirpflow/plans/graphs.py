@@ -12,7 +12,7 @@ from chirpflow.plans.reports import deduped
 
 def mention_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges): authors and mentioned accounts; a -> b once per pair, a != b."""
-    s = deduped(spark, data_dir).select(
+    s = deduped(spark, data_dir, ["text"], ["screen_name"]).select(
         F.lower(F.col("user.screen_name")).alias("src"), mentions("text").alias("m"))
     edges = (s.select("src", F.explode("m").alias("dst"))
              .where(F.col("src").isNotNull() & (F.col("src") != F.col("dst"))).distinct())

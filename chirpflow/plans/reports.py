@@ -26,8 +26,10 @@ def _day():
     return F.to_date("created_at").alias("day")
 
 
-def deduped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dedupe(statuses(spark, data_dir))
+def deduped(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
+            user_fields: list[str] | None = None) -> DataFrame:
+    """Deduplicated statuses, limited to the columns (and user fields) a job reads."""
+    return _dedupe(statuses(spark, data_dir), columns, user_fields)
 
 
 def dedupe_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,19 +41,20 @@ def scored(df: DataFrame, lex: Lexicon) -> DataFrame:
     return add_scores(df.withColumn("cleaned_tweet", clean_text(strip_non_ascii("text"))), lex)
 
 
-def _scored_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored(deduped(spark, data_dir), lexicon(spark, data_dir))
+def _scored_deduped(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
+                    user_fields: list[str] | None = None) -> DataFrame:
+    return scored(deduped(spark, data_dir, columns, user_fields), lexicon(spark, data_dir))
 
 
 def sentiment_by_day_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _scored_deduped(spark, data_dir)
+    s = _scored_deduped(spark, data_dir, ["created_at", "lang", "text"])
     return s.groupBy(_day(), "lang").agg(
         F.count(F.lit(1)).alias("statuses"), F.avg("polarity").alias("avg_polarity"),
         F.avg("subjectivity").alias("avg_subjectivity"))
 
 
 def retweet_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = deduped(spark, data_dir)
+    s = deduped(spark, data_dir, ["created_at", "text", "retweeted"])
     rt_text = F.coalesce(F.col("text").startswith("RT @"), F.lit(False))
     agg = s.groupBy(F.date_trunc("hour", "created_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("statuses"),
@@ -61,7 +64,7 @@ def retweet_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_mix_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = deduped(spark, data_dir).groupBy(_day(), "lang").agg(
+    counts = deduped(spark, data_dir, ["created_at", "lang"]).groupBy(_day(), "lang").agg(
         F.count(F.lit(1)).alias("statuses"))
     # The window runs over the aggregate (days x languages), not over statuses.
     day_total = F.sum("statuses").over(Window.partitionBy("day"))
@@ -69,7 +72,7 @@ def language_mix_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_active_users(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    s = deduped(spark, data_dir)
+    s = deduped(spark, data_dir, ["created_at"], ["id_str", "screen_name"])
     per_user = s.groupBy(F.col("user.id_str").alias("user_id")).agg(
         F.count(F.lit(1)).alias("statuses"),
         F.max_by("user.screen_name", F.struct("created_at", id_number(), "id_str"))
@@ -79,7 +82,8 @@ def most_active_users(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
 
 
 def user_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = deduped(spark, data_dir)
+    s = deduped(spark, data_dir, ["created_at", "retweet_count", "favorite_count"],
+                ["id_str", "followers_count"])
     return s.groupBy(F.col("user.id_str").alias("user_id")).agg(
         F.count(F.lit(1)).alias("statuses"), F.sum("retweet_count").alias("retweets"),
         F.sum("favorite_count").alias("favorites"),
@@ -89,7 +93,7 @@ def user_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_sentiment_profile(spark: SparkSession, data_dir: str,
                            min_statuses: int = 5) -> DataFrame:
-    s = _scored_deduped(spark, data_dir).where(F.col("polarity").isNotNull())
+    s = _scored_deduped(spark, data_dir, ["text"], ["id_str"]).where(F.col("polarity").isNotNull())
     agg = s.groupBy(F.col("user.id_str").alias("user_id")).agg(
         F.count(F.lit(1)).alias("scored"), F.avg("polarity").alias("avg_polarity"),
         F.avg("subjectivity").alias("avg_subjectivity"))
@@ -102,7 +106,7 @@ POLARITY_BINS = 8
 def polarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight equal polarity bins over [-1, 1]; polarity 1 falls in the last bin."""
     width = 2.0 / POLARITY_BINS
-    s = _scored_deduped(spark, data_dir).where(F.col("polarity").isNotNull())
+    s = _scored_deduped(spark, data_dir, ["text"]).where(F.col("polarity").isNotNull())
     b = F.least(F.floor((F.col("polarity") + 1.0) / width), F.lit(POLARITY_BINS - 1))
     counts = s.groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("statuses"))
     bins = spark.range(POLARITY_BINS).select(F.col("id").cast("int").alias("bin"))
@@ -113,7 +117,7 @@ def polarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_length_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = deduped(spark, data_dir).where(F.col("text").isNotNull())
+    s = deduped(spark, data_dir, ["lang", "text"]).where(F.col("text").isNotNull())
     n = code_points("text")
     return s.groupBy("lang").agg(
         F.count(F.lit(1)).alias("statuses"), F.avg(n).alias("avg_chars"),
@@ -129,7 +133,7 @@ def approx_distinct_authors_by_day(spark: SparkSession, data_dir: str,
 
 def approx_followers_quantiles(spark: SparkSession, data_dir: str,
                                accuracy: int = 10_000) -> DataFrame:
-    s = deduped(spark, data_dir).where(F.col("user.followers_count").isNotNull())
+    s = deduped(spark, data_dir, ["created_at"], ["followers_count"]).where(F.col("user.followers_count").isNotNull())
     q = F.percentile_approx("user.followers_count", [0.5, 0.9, 0.99], accuracy)
     agg = s.groupBy(_day()).agg(F.count(F.lit(1)).alias("statuses"), q.alias("_q"))
     return agg.select("day", "statuses", F.col("_q")[0].alias("p50"),
@@ -150,7 +154,7 @@ def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.01)
     one row per word and partition, so the exact answer costs no more than a
     sketch and has zero error.
     """
-    words = _tokens(deduped(spark, data_dir), 3).select(F.explode("tokens").alias("word"))
+    words = _tokens(deduped(spark, data_dir, ["text"]), 3).select(F.explode("tokens").alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
     total = counts.agg(F.sum("occurrences")).first()[0] or 0
     return counts.where(F.col("occurrences") > F.lit(total * support))
@@ -211,7 +215,8 @@ def follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_engaged_statuses_by_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    s = deduped(spark, data_dir).select(
+    s = deduped(spark, data_dir, ["created_at", "text", "retweet_count", "favorite_count"],
+                ["id_str"]).select(
         _day(), "id_str", F.col("user.id_str").alias("user_id"),
         (F.col("retweet_count") + F.col("favorite_count")).alias("engagement"), "text")
     top = ranking.top_k_per_group(
@@ -220,7 +225,7 @@ def top_engaged_statuses_by_day(spark: SparkSession, data_dir: str, k: int = 10)
 
 
 def top_words_by_day(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    words = _tokens(deduped(spark, data_dir), 3).select(_day(), F.explode("tokens").alias("word"))
+    words = _tokens(deduped(spark, data_dir, ["created_at", "text"]), 3).select(_day(), F.explode("tokens").alias("word"))
     counts = words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("occurrences"))
     top = ranking.top_k_per_group(
         counts, ["day"], [F.col("occurrences").desc(), F.col("word").asc()], k)
@@ -228,7 +233,7 @@ def top_words_by_day(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
 
 
 def top_hashtags_by_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    tags = deduped(spark, data_dir).select(_day(), F.explode(hashtags("text")).alias("hashtag"))
+    tags = deduped(spark, data_dir, ["created_at", "text"]).select(_day(), F.explode(hashtags("text")).alias("hashtag"))
     counts = tags.groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("statuses"))
     top = ranking.top_k_per_group(
         counts, ["day"], [F.col("statuses").desc(), F.col("hashtag").asc()], k)
@@ -236,7 +241,7 @@ def top_hashtags_by_day(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 
 def top_mentioned_accounts(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
-    m = deduped(spark, data_dir).select(
+    m = deduped(spark, data_dir, ["text"], ["id_str"]).select(
         F.col("user.id_str").alias("user_id"), F.explode(mentions("text")).alias("account"))
     counts = m.groupBy("account").agg(F.count(F.lit(1)).alias("statuses"),
                                       F.count_distinct("user_id").alias("authors"))
@@ -253,14 +258,14 @@ def _pairs(arr):
 
 def hashtag_pairs(spark: SparkSession, data_dir: str, min_statuses: int = 2) -> DataFrame:
     """Co-occurring hashtag pairs; pairs are formed inside one status's tags only."""
-    tags = deduped(spark, data_dir).select(F.array_sort(hashtags("text")).alias("tags"))
+    tags = deduped(spark, data_dir, ["text"]).select(F.array_sort(hashtags("text")).alias("tags"))
     pairs = tags.where(F.size("tags") >= 2).select(F.explode(_pairs(F.col("tags"))).alias("p"))
     counts = pairs.groupBy("p.tag_a", "p.tag_b").agg(F.count(F.lit(1)).alias("statuses"))
     return counts.where(F.col("statuses") >= min_statuses)
 
 
 def bigram_counts(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
-    toks = _tokens(deduped(spark, data_dir)).select("tokens")
+    toks = _tokens(deduped(spark, data_dir, ["text"])).select("tokens")
     bigrams = toks.select(F.explode(F.arrays_zip(
         F.col("tokens").alias("first"),
         F.slice("tokens", 2, F.greatest(F.size("tokens") - 1, F.lit(0))).alias("second")))
@@ -273,7 +278,7 @@ def bigram_counts(spark: SparkSession, data_dir: str, min_count: int = 5) -> Dat
 
 def lexicon_coverage_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     lex = lexicon(spark, data_dir)
-    toks = _tokens(deduped(spark, data_dir)).select(
+    toks = _tokens(deduped(spark, data_dir, ["lang", "text"])).select(
         "lang", "tokens", F.transform("tokens", lex.lookup).alias("entries"))
     known = F.size(F.filter("entries", lambda e: e.isNotNull()))
     terms = F.size(F.filter("entries", lambda e: F.coalesce(
@@ -287,7 +292,7 @@ def lexicon_coverage_by_language(spark: SparkSession, data_dir: str) -> DataFram
 
 def unknown_words_top(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     lex = lexicon(spark, data_dir)
-    toks = _tokens(deduped(spark, data_dir)).select(
+    toks = _tokens(deduped(spark, data_dir, ["text"])).select(
         "id_str", F.explode(F.filter("tokens", lambda t: lex.lookup(t).isNull())).alias("word"))
     counts = toks.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"),
                                       F.count_distinct("id_str").alias("statuses"))
@@ -296,7 +301,7 @@ def unknown_words_top(spark: SparkSession, data_dir: str, k: int = 100) -> DataF
 
 
 def geo_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _scored_deduped(spark, data_dir)
+    s = _scored_deduped(spark, data_dir, ["text", "coordinates"])
     lon, lat = filters.point_longitude(), filters.point_latitude()
     g = s.select(lon.alias("lon"), lat.alias("lat"), "polarity").where(
         F.col("lon").isNotNull() & F.col("lat").isNotNull())
@@ -328,7 +333,7 @@ def location_top_values(spark: SparkSession, data_dir: str, k: int = 50) -> Data
 
 
 def retweet_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = deduped(spark, data_dir).select(
+    s = deduped(spark, data_dir, ["text"], ["id_str", "followers_count"]).select(
         retweet_source("text").alias("source"), F.col("user.id_str").alias("user_id"),
         F.col("user.followers_count").alias("followers")).where(F.col("source").isNotNull())
     per_pair = s.groupBy("source", "user_id").agg(
@@ -373,15 +378,16 @@ def keyword_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_sentiment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     kws = _tracked_keywords(spark, data_dir)
-    s = _scored_deduped(spark, data_dir)
+    s = _scored_deduped(spark, data_dir, ["created_at", "text"])
     m = _keyword_matches(s, kws)
     return m.groupBy("keyword", _day()).agg(
         F.count(F.lit(1)).alias("statuses"), F.avg("polarity").alias("avg_polarity"),
-        (F.count_if(F.col("polarity") < 0) / F.count("polarity")).alias("negative_share"))
+        F.try_divide(F.count_if(F.col("polarity") < 0), F.count("polarity"))
+        .alias("negative_share"))
 
 
 def hashtag_sentiment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _scored_deduped(spark, data_dir)
+    s = _scored_deduped(spark, data_dir, ["created_at", "text"])
     t = s.select(_day(), "polarity", F.explode(hashtags("text")).alias("hashtag"))
     return t.groupBy("day", "hashtag").agg(
         F.count(F.lit(1)).alias("statuses"), F.avg("polarity").alias("avg_polarity"))
@@ -390,7 +396,7 @@ def hashtag_sentiment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def lexicon_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     from chirpflow.operators.labels import majority_labels
     labels = majority_labels(table(spark, data_dir, "annotations"))
-    s = _scored_deduped(spark, data_dir).select("id_str", "polarity")
+    s = _scored_deduped(spark, data_dir, ["text"]).select("id_str", "polarity")
     j = labels.join(s, "id_str")
     sc = (F.when(F.col("polarity").isNull(), "none").when(F.col("polarity") > 0, "positive")
           .when(F.col("polarity") < 0, "negative").otherwise("neutral"))
@@ -421,7 +427,9 @@ def upserted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the record table holds once every status has been merged: the
     enriched record of each kept id's latest version (batch equivalent)."""
     from chirpflow.operators.records import enrich
-    return enrich(deduped(spark, data_dir), lexicon(spark, data_dir))
+    cols = ["created_at", "text", "lang", "coordinates", "retweet_count", "favorite_count"]
+    return enrich(deduped(spark, data_dir, cols, ["location", "description", "followers_count"]),
+                  lexicon(spark, data_dir))
 
 
 def sentiment_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
