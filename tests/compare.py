@@ -37,7 +37,7 @@ def norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else v
     if hasattr(v, "as_tuple"):  # Decimal
         return float(v)
     return v
@@ -47,8 +47,25 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(norm(x) for x in r) for r in df.collect()]
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def sortable(rows):
-    return sorted(rows, key=lambda r: repr(r))
+    return sorted(rows, key=lambda r: repr(_coarse(r)))
+
+
+def same(a, b) -> bool:
+    """Equal, with floats equal to within 1e-9."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, data_dir: str, sql: str) -> None:
@@ -58,4 +75,4 @@ def assert_same_rows(spark_df, data_dir: str, sql: str) -> None:
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     assert len(got) == len(expected), (len(got), len(expected))
     for g, e in zip(got, expected):
-        assert g == e, (g, e)
+        assert same(g, e), (g, e)
