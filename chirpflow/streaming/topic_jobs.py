@@ -129,12 +129,23 @@ def archive_lines(df: DataFrame, window: str = topic.DEFAULT_WINDOW,
         "shard_id")
 
 
+def archive_writers(spark: SparkSession) -> int:
+    """Writer tasks for the archive: the shuffle width or the cluster's cores.
+
+    An explicit count keeps adaptive execution from merging small shuffle
+    partitions into one task that would then create every folder in turn.
+    """
+    width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(width, spark.sparkContext.defaultParallelism)
+
+
 def archive_stream(topic_stream: DataFrame, archive_dir: str, checkpoint_dir: str,
                    window: str = topic.DEFAULT_WINDOW, shards: int = topic.DEFAULT_SHARDS,
                    time_limit: float | None = None):
     """Window archive as a checkpointed stream of text files in
     window_start=/window_end=/shard_id= folders, one file per folder and batch."""
-    lines = archive_lines(topic_stream, window, shards).repartition(*ARCHIVE_PARTITIONS)
+    writers = archive_writers(topic_stream.sparkSession)
+    lines = archive_lines(topic_stream, window, shards).repartition(writers, *ARCHIVE_PARTITIONS)
     writer = (lines.writeStream.format("text").outputMode("append")
               .partitionBy(*ARCHIVE_PARTITIONS).option("checkpointLocation", checkpoint_dir))
     return run_until_caught_up(writer, archive_dir, time_limit)
