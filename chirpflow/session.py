@@ -64,8 +64,8 @@ def shared_dir(spark: SparkSession) -> str:
             value = None
     if not value and _is_local(spark):
         import tempfile
-        value = tempfile.mkdtemp(prefix="chirpflow-local-")
-        spark.conf.set(CHECKPOINT_CONF, value)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="chirpflow-local-"))
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder all executors share")
@@ -74,15 +74,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, setting ``fallback`` only when none is set."""
-    try:
-        return shared_dir(spark)
-    except RuntimeError:
-        spark.conf.set(CHECKPOINT_CONF, fallback)
-        try:
-            spark.sparkContext.setCheckpointDir(fallback)
-        except Exception:
-            pass
-        return fallback.rstrip("/")
+    value = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not value:
+        # The conf is fixed once the context starts; the context's folder is not.
+        spark.sparkContext.setCheckpointDir(fallback)
+        value = spark.sparkContext.getCheckpointDir()
+    return shared_dir(spark) if value else fallback.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
