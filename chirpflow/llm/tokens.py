@@ -8,7 +8,7 @@ import numpy as np
 
 #: Words whose ids a Python worker remembers before it starts afresh; about
 #: 200 bytes each.
-REMEMBERED_WORDS = 1_300_000
+REMEMBERED_WORDS = 900_000
 #: ASCII punctuation that may end a word.
 TAIL = b".,!?;:"
 
