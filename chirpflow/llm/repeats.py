@@ -68,7 +68,7 @@ def _packed(values: np.ndarray, bucket: np.ndarray, *more: np.ndarray):
     order = np.argsort(bucket, kind="stable")
     buckets, first = np.unique(bucket[order], return_index=True)
     arrays = [x[order] for x in (values, *more)]
-    for b, i, j in zip(buckets.tolist(), first, [*first[1:], len(order)], strict=True):
+    for b, i, j in zip(buckets.tolist(), first, [*first, len(order)][1:], strict=True):
         yield (b, *(x[i:j].tobytes() for x in arrays))
 
 
