@@ -29,8 +29,16 @@ _TYPE_PATTERNS = {
 
 
 def parse_variant(text: Column) -> Column:
-    """VARIANT of JSON text; null when it does not parse."""
-    return F.try_parse_json(text)
+    """VARIANT of text that is one JSON value; null for anything else.
+
+    The parser stops after the first value and would accept whatever follows.
+    So the text is parsed as the first element of an array whose second is the
+    text's own hash: only a single value leaves the hash in that place.
+    """
+    seal = F.sha2(text, 256)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    return F.when(F.try_variant_get(sealed, "$[1]", "string") == seal,
+                  F.variant_get(sealed, "$[0]", "variant"))
 
 
 def variant_type(v: Column, path: str = "$") -> Column:

@@ -14,11 +14,14 @@ NON_ASCII = "[^\\x00-\\x7F]"
 # Python's str.split() white space over ASCII: tab, LF, VT, FF, CR, \x1c-\x1f, space.
 WHITESPACE_CLASS = "[\\x09-\\x0D\\x1C-\\x20]"
 WHITESPACE_RUN = WHITESPACE_CLASS + "+"
+# A link starts where a word does or where the last match ended; trying every letter
+# of a long word would take quadratic time.
+LINK = "(?:(?<!\\w)|\\G)\\w+://[^\\x09-\\x0D\\x1C-\\x20]+"
 # Mentions, a non-alphanumeric character followed by exactly 33 spaces, and URLs,
 # tried in this order at each position (one left-to-right pass).
-NOISE = "@[A-Za-z0-9]+|[^0-9A-Za-z \\t] {33}|\\w+://[^\\x09-\\x0D\\x1C-\\x20]+"
+NOISE = "@[A-Za-z0-9]+|[^0-9A-Za-z \\t] {33}|" + LINK
 # The same with every punctuation or symbol character removed as well.
-NOISE_PUNCT = "@[A-Za-z0-9]+|[^0-9A-Za-z \\t]|\\w+://[^\\x09-\\x0D\\x1C-\\x20]+"
+NOISE_PUNCT = "@[A-Za-z0-9]+|[^0-9A-Za-z \\t]|" + LINK
 # Tokens the sentiment scorer and the word reports look at (lower-cased text).
 SCORE_TOKEN = "[a-z]+(?:'[a-z]+)?"
 # Words for the tokenizer: runs of Unicode letters, digits, underscores and apostrophes.

@@ -7,6 +7,8 @@ long and a lost executor costs at most one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,7 @@ def _keep(df: DataFrame, round_no: int) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 1000) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank with dangling mass spread evenly; ranks sum to 1.
 
     ``nodes`` has ``node``; ``edges`` has distinct ``src``, ``dst``.  Stops
@@ -41,7 +42,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                      F.lit(1.0 / n).alias("rank")))
     state = _keep(state, 0)
     dangling = state.where("outdeg = 0").agg(F.sum("rank")).first()[0] or 0.0
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         sends = state.where("outdeg > 0").select(
             F.col("node").alias("src"), (F.col("rank") / F.col("outdeg")).alias("share"))
         incoming = (edges.join(sends, "src").groupBy(F.col("dst").alias("node"))
@@ -62,7 +63,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     return state.select("node", "rank")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of every node: the smallest node name in it (edges undirected).
 
     Min-label propagation with pointer jumping (a node adopts its label's
@@ -74,7 +75,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = _keep(both, 0)
     labels = _keep(nodes.select("node", F.col("node").alias("comp")), 0)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
                   .groupBy(F.col("dst").alias("node")).agg(F.min("comp").alias("offer")))
         step = (labels.join(offers, "node", "left")

@@ -115,14 +115,22 @@ def bursts(activity: DataFrame, span_seconds: int = 600) -> DataFrame:
     partition.  Partitions are bounded by two spans of one author's activity.
     """
     span_us = span_seconds * 1_000_000
-    d = activity.withColumn("_t", F.unix_micros("created_at")) \
-        .withColumn(_BUCKET, F.floor(F.col("_t") / F.lit(span_us)))
-    home = d.withColumn("_home", F.lit(True))
-    ahead = d.withColumn(_BUCKET, F.col(_BUCKET) - 1).withColumn("_home", F.lit(False))
-    both = home.unionByName(ahead)
-    w = Window.partitionBy("user_id", _BUCKET).orderBy("_t").rangeBetween(0, span_us - 1)
-    counted = both.withColumn("_n", F.count(F.lit(1)).over(w)).where("_home")
-    return counted.groupBy("user_id").agg(
+    d = activity.select("user_id", F.unix_micros("created_at").alias("_t"))
+    bucket = F.floor(F.col("_t") / F.lit(span_us))
+    # A start counts one; the end of its span reads how many starts came before it.
+    start = F.struct(F.col("_t").alias("at"), F.lit(1).alias("n"))
+    end = F.struct((F.col("_t") + span_us).alias("at"), F.lit(0).alias("n"))
+    home = d.select("user_id", bucket.alias(_BUCKET), "_t", F.lit(True).alias("_home"),
+                    F.explode(F.array(start, end)).alias("_e"))
+    ahead = d.select("user_id", (bucket - 1).alias(_BUCKET), "_t", F.lit(False).alias("_home"),
+                     start.alias("_e"))
+    so_far = Window.partitionBy("user_id", _BUCKET).orderBy("_e.at", "_e.n").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    counted = home.unionByName(ahead).withColumn("_seen", F.sum("_e.n").over(so_far)).where("_home")
+    spans = counted.groupBy("user_id", "_t").agg(
+        (F.max(F.when(F.col("_e.n") == 0, F.col("_seen")))
+         - F.min(F.when(F.col("_e.n") == 1, F.col("_seen"))) + 1).alias("_n"))
+    return spans.groupBy("user_id").agg(
         F.max("_n").alias("burst"),
-        F.min_by("created_at", F.struct((-F.col("_n")).alias("n"), F.col("_t"))).alias(
+        F.timestamp_micros(F.min_by("_t", F.struct((-F.col("_n")).alias("n"), F.col("_t")))).alias(
             "first_burst_start"))

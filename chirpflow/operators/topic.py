@@ -73,7 +73,11 @@ def window_shard_batches(df: DataFrame, window: str = DEFAULT_WINDOW,
     A batch is bounded by the traffic of one window in one shard; raise the
     shard count to keep batches small.
     """
-    tagged = window_shard_assign(df, window, shards)
+    return batches_of(window_shard_assign(df, window, shards))
+
+
+def batches_of(tagged: DataFrame) -> DataFrame:
+    """Batches of messages that have their window and shard."""
     grouped = tagged.groupBy("window_start", "window_end", "shard_id").agg(
         F.sort_array(F.collect_list(F.struct("publish_time", "body"))).alias("_items"))
     return grouped.select(

@@ -163,7 +163,11 @@ def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.01)
 def sample_statuses_by_language(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                                 seed: int = 17) -> DataFrame:
     """Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return statuses(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    s = statuses(spark, data_dir)
+    # A row's place in its file, not in its task: the split of files doesn't matter.
+    draw = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed)),
+                  F.lit(1 << 30))
+    return s.where(draw < int(fraction * (1 << 30)))
 
 
 def late_status_report(spark: SparkSession, data_dir: str, threshold_seconds: int = 600) -> DataFrame:
@@ -354,13 +358,14 @@ def peak_minutes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 def _tracked_keywords(spark: SparkSession, data_dir: str, limit: int = 10_000) -> list[str]:
     """Trimmed, case-folded, distinct keywords of the track_words table (size-checked)."""
     kw = (table(spark, data_dir, "track_words")
-          .select(F.lower(F.trim(F.regexp_replace("keyword", F.lit(UNICODE_SPACE), F.lit(" "))))
+          .select(F.lower(F.regexp_replace("keyword", F.lit(f"^(?:{UNICODE_SPACE})+|(?:{UNICODE_SPACE})+$"),
+                                            F.lit("")))
                   .alias("k"))
           .where(F.col("k") != "").distinct())
     n = kw.count()
     if n > limit:
         raise ValueError(f"{n} tracked keywords exceed the inline limit of {limit}")
-    return filters.fold_keywords(sorted(r.k.strip() for r in kw.collect()))
+    return filters.fold_keywords(sorted(r.k for r in kw.collect()))
 
 
 def _keyword_matches(df: DataFrame, keywords: list[str]) -> DataFrame:
@@ -425,11 +430,11 @@ def bot_like_accounts(spark: SparkSession, data_dir: str, span_seconds: int = 60
 
 def upserted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the record table holds once every status has been merged: the
-    enriched record of each kept id's latest version (batch equivalent)."""
+    latest tracked version of each id (batch equivalent)."""
     from chirpflow.operators.records import enrich
-    cols = ["created_at", "text", "lang", "coordinates", "retweet_count", "favorite_count"]
-    return enrich(deduped(spark, data_dir, cols, ["location", "description", "followers_count"]),
-                  lexicon(spark, data_dir))
+    from chirpflow.streaming.upsert import latest_records
+    return latest_records(enrich(statuses(spark, data_dir), lexicon(spark, data_dir),
+                                 keep=["collected_at"]))
 
 
 def sentiment_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,11 +450,29 @@ def sentiment_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_extremes_by_day(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     r = upserted_records(spark, data_dir).withColumn(
         "day", F.to_date(F.to_timestamp("created_at", "yyyy-MM-dd HH:mm:ss")))
-    pos = ranking.top_k_per_group(
-        r.where(F.col("polarity") > 0).withColumn("side", F.lit("positive")), ["day"],
-        [F.col("polarity").desc(), id_number("id_tweet").asc(), F.col("id_tweet")], k)
-    neg = ranking.top_k_per_group(
-        r.where(F.col("polarity") < 0).withColumn("side", F.lit("negative")), ["day"],
-        [F.col("polarity").asc(), id_number("id_tweet").asc(), F.col("id_tweet")], k)
-    cols = ["day", "side", "rank", "id_tweet", "polarity", "cleaned_tweet"]
-    return pos.select(*cols).unionByName(neg.select(*cols))
+    side = F.when(F.col("polarity") > 0, "positive").when(F.col("polarity") < 0, "negative")
+    top = ranking.top_k_per_group(
+        r.withColumn("side", side).where(F.col("side").isNotNull()), ["day", "side"],
+        [F.abs("polarity").desc(), id_number("id_tweet").asc(), F.col("id_tweet")], k)
+    return top.select("day", "side", "rank", "id_tweet", "polarity", "cleaned_tweet")
+
+
+def hourly_keyword_alerts(spark: SparkSession, data_dir: str, multiple: float = 3.0) -> DataFrame:
+    """Hours in which a keyword's statuses exceed ``multiple`` times its mean of the day before.
+
+    The mean is over the 24 hours before, those without a match included.  Hours
+    without a full day of the table behind them are not judged.
+    """
+    s = statuses(spark, data_dir).select("id_str", "created_at", "text")
+    hour = F.date_trunc("hour", "created_at")
+    counts = (_keyword_matches(s, _tracked_keywords(spark, data_dir))
+              .groupBy("keyword", hour.alias("hour_start"))
+              .agg(F.count_distinct("id_str").alias("statuses"))
+              .withColumn("_hour", F.unix_seconds("hour_start")))
+    day_before = Window.partitionBy("keyword").orderBy("_hour").rangeBetween(-24 * 3600, -1)
+    first = s.agg((F.unix_seconds(F.date_trunc("hour", F.min("created_at"))) + 24 * 3600)
+                  .alias("_from"))  # one row
+    mean = F.coalesce(F.sum("statuses").over(day_before), F.lit(0)) / 24
+    return (counts.withColumn("trailing_mean", mean).join(F.broadcast(first), F.col("_hour") >= F.col("_from"))
+            .where(F.col("statuses") > multiple * F.col("trailing_mean"))
+            .select("keyword", "hour_start", "statuses", "trailing_mean"))

@@ -81,7 +81,8 @@ def quarantine_bad_payloads(spark: SparkSession, data_dir: str,
         *[F.col(f"_p.{f}").alias(f) for f in RECORD_FIELDS],
         F.when(good, F.lit("good")).otherwise(F.lit("quarantine")).alias("route"))
     routed.write.mode("errorifexists").partitionBy("route").parquet(out)
-    return (spark.read.parquet(f"{out}/route=quarantine")
+    written = "message_id string, publish_time timestamp, data binary, reason string, route string"
+    return (spark.read.schema(written).parquet(out).where(F.col("route") == "quarantine")
             .select("message_id", "publish_time", "data", "reason"))
 
 

@@ -139,27 +139,17 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str, run_dir: str | No
 def stream_window_shard_batches(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                                 window: str = topic.DEFAULT_WINDOW,
                                 shards: int = topic.DEFAULT_SHARDS,
-                                watermark: str = "2 hours",
                                 time_limit: float | None = None) -> DataFrame:
-    """Per-window, per-shard batches from a stream with a publish-time watermark.
+    """Per-window, per-shard batches of a topic stream, late messages included.
 
-    A batch is emitted once the watermark passes its window, so late
-    messages beyond the watermark are dropped and the newest windows stay
-    open at the end of a run; the stateless window archive is the lossless
-    path.
+    Each micro-batch stores its messages with their window and shard; batches are put
+    together when read.  A window may still grow as long as messages arrive for it.
     """
     use_utc(spark)
     run = run_dir or new_run_dir(spark, "batches-stream")
-    tagged = topic.window_shard_assign(stream_table(spark, data_dir, "topic_messages"),
-                                       window, shards)
-    grouped = (tagged.withWatermark("publish_time", watermark)
-               .groupBy(F.window("publish_time", window).alias("w"), "shard_id")
-               .agg(F.sort_array(F.collect_list(F.struct("publish_time", "body"))).alias("_items")))
-    out = grouped.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "shard_id",
-        F.transform("_items", lambda x: F.struct(
-            x["body"].alias("body"), x["publish_time"].alias("publish_time"))).alias("batch"))
-    writer = (out.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", f"{run}/_checkpoint"))
-    run_until_caught_up(writer, f"{run}/batches", time_limit)
-    return spark.read.parquet(f"{run}/batches")
+    write_partials(stream_table(spark, data_dir, "topic_messages"),
+                   lambda batch: topic.window_shard_assign(batch, window, shards),
+                   f"{run}/partials", f"{run}/_checkpoint", time_limit)
+    return topic.batches_of(read_partials(
+        spark, f"{run}/partials", "publish_time timestamp, body string, window_start timestamp, "
+        "window_end timestamp, shard_id int"))

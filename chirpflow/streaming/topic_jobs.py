@@ -7,7 +7,7 @@ commit log, so batch appends go to folders no stream writes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from chirpflow.functions.payload import decode_body
 from chirpflow.functions.sentiment import Lexicon
 from chirpflow.operators import filters, records, topic
 from chirpflow.schemas import ENVELOPE_SCHEMA
-from chirpflow.session import new_run_dir, use_utc
+from chirpflow.session import new_run_dir, path_exists, use_utc
 from chirpflow.sources.tables import read_table, stream_table
 from chirpflow.streaming.runner import run_until_caught_up
 
@@ -80,29 +80,39 @@ def publish_records(spark: SparkSession, data_dir: str, topic_dir: str | None =
 
 def drain(topic_stream: DataFrame, subscription_dir: str,
           time_limit: float | None = None) -> DataFrame:
-    """Consume what the subscription has not yet seen and return it decoded.
+    """Consume what the subscription has not yet returned and return it decoded.
 
     The subscription is a checkpoint; a committed micro-batch is an
     acknowledgement.  Each batch is written under its batch id with
-    overwrite, so a batch replayed after a failure replaces itself.
+    overwrite, so a batch replayed after a failure replaces itself.  Batches
+    that a failed run had acknowledged are returned by the next run.
     """
     spark = topic_stream.sparkSession
     delivered = f"{subscription_dir}/delivered"
-    seen: list[int] = []
+    returned = f"{subscription_dir}/returned"
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         (batch.select("message_id", "publish_time", decode_body("data").alias("body"))
          .write.mode("overwrite").parquet(f"{delivered}/batch={batch_id}"))
-        seen.append(batch_id)
 
     writer = (topic_stream.writeStream.foreachBatch(deliver)
               .option("checkpointLocation", f"{subscription_dir}/checkpoint"))
     run_until_caught_up(writer, None, time_limit)
     schema = "message_id string, publish_time timestamp, body string"
-    if not seen:
+    if not path_exists(spark, delivered):
         return spark.createDataFrame([], schema)
-    paths = [f"{delivered}/batch={b}" for b in sorted(set(seen))]
-    return spark.read.schema(schema).parquet(*paths)
+
+    def last_batch(folder: str) -> int:
+        if not path_exists(spark, folder):
+            return -1
+        last = spark.read.schema("batch long").parquet(folder).agg(F.max("batch")).first()[0]
+        return -1 if last is None else last
+
+    before, through = last_batch(returned), last_batch(delivered)
+    if through > before:
+        spark.createDataFrame([(through,)], "batch long").write.mode("append").parquet(returned)
+    return (spark.read.schema(f"{schema}, batch long").parquet(delivered)
+            .where((F.col("batch") > before) & (F.col("batch") <= through)).drop("batch"))
 
 
 def drain_subscription(spark: SparkSession, data_dir: str, subscription: str = "archive",
@@ -153,20 +163,27 @@ def archive_stream(topic_stream: DataFrame, archive_dir: str, checkpoint_dir: st
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Archived lines with their folder values (folder names are read as text)."""
-    lines = spark.read.schema(ARCHIVE_READ_SCHEMA).text(archive_dir)
+    lines = spark.read.schema(ARCHIVE_READ_SCHEMA).text(archive_dir, lineSep="\n")
     return lines.withColumn("shard_id", F.col("shard_id").try_cast("int"))
 
 
 def archive_topic_windows(spark: SparkSession, data_dir: str, archive_dir: str | None = None,
                           checkpoint_dir: str | None = None, window: str = topic.DEFAULT_WINDOW,
                           shards: int = topic.DEFAULT_SHARDS,
-                          time_limit: float | None = None) -> DataFrame:
-    """Archive the topic table; return every archived line with its folder values."""
+                          time_limit: float | None = None, input_topic: str | None = None,
+                          transform: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Archive the topic; return every archived line with its folder values.
+
+    The topic is the folder ``input_topic``, or else the topic table.  ``transform`` maps
+    the stream of envelopes to the one to archive, and must keep its columns.
+    """
     use_utc(spark)
     run = new_run_dir(spark, "archive")
     archive_dir = archive_dir or f"{run}/archive"
     checkpoint_dir = checkpoint_dir or f"{run}/_checkpoints/archive"
-    archive_stream(stream_table(spark, data_dir, "topic_messages"), archive_dir, checkpoint_dir,
+    source = (stream_topic_folder(spark, input_topic) if input_topic
+              else stream_table(spark, data_dir, "topic_messages"))
+    archive_stream(transform(source) if transform else source, archive_dir, checkpoint_dir,
                    window, shards, time_limit)
     return read_archive(spark, archive_dir).select(
         "window_start", "window_end", "shard_id", F.col("value").alias("line"))
@@ -208,7 +225,7 @@ def archive_topic_key_value(spark: SparkSession, data_dir: str, output_dir: str
               .writeStream.format("text").outputMode("append")
               .option("checkpointLocation", checkpoint_dir or f"{run}/_checkpoints/kv"))
     run_until_caught_up(writer, output_dir)
-    lines = spark.read.schema("value string").text(output_dir)
+    lines = spark.read.schema("value string").text(output_dir, lineSep="\n")
     return lines.select(
         F.regexp_extract("value", "(?s)^([^,]*),(.*)$", 1).alias("key"),
         F.regexp_extract("value", "(?s)^([^,]*),(.*)$", 2).alias("value"),
@@ -223,4 +240,4 @@ def archive_payload_text(spark: SparkSession, data_dir: str,
     bodies = read_table(spark, data_dir, "topic_messages").select(
         decode_body("data").alias("value")).where(F.col("value").isNotNull())
     bodies.write.mode("errorifexists").text(output_dir)
-    return spark.read.schema("value string").text(output_dir).select(F.col("value").alias("line"))
+    return spark.read.schema("value string").text(output_dir, lineSep="\n").select(F.col("value").alias("line"))

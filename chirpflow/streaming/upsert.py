@@ -1,67 +1,56 @@
 """Keep a table of enriched records keyed by status id, newest version wins.
 
-The target is Parquet, hash-partitioned into buckets by id.  A merge reads
-only the buckets the incoming batch touches, keeps the latest version of
-every id there, cuts the lineage with ``checkpoint()`` and rewrites just
-those buckets with dynamic partition overwrite.  Merging is idempotent and
-order-free: the result depends only on the set of versions seen.
+Each micro-batch adds its versions in a folder of its own, which a replay of the
+batch overwrites; nothing else is ever rewritten.  Reading the table keeps the latest
+version of each id, so the result depends only on the set of versions seen, not on
+how or in which order they arrived.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from chirpflow.functions.sentiment import Lexicon
 from chirpflow.operators import records
-from chirpflow.schemas import RECORD_FIELDS
-from chirpflow.session import (
-    ensure_context_checkpoint, new_run_dir, path_exists, use_utc)
+from chirpflow.schemas import RECORD_FIELDS, RECORD_SCHEMA
+from chirpflow.session import new_run_dir, use_utc
 from chirpflow.sources.tables import read_table, stream_table
 from chirpflow.streaming.runner import run_until_caught_up
 
-DEFAULT_BUCKETS = 64
 VERSION_KEY = ["collected_at", "retweet_count", "favorite_count"]
 
 
-def _latest(df: DataFrame) -> DataFrame:
+def latest_records(df: DataFrame) -> DataFrame:
+    """The latest version of each id; among equal ones, the greatest by its fields."""
     cols = [c for c in df.columns if c != "id_tweet"]
-    latest = df.groupBy("id_tweet").agg(
-        F.max_by(F.struct(*cols), F.struct(*VERSION_KEY)).alias("_r"))
+    order = VERSION_KEY + [c for c in RECORD_FIELDS if c not in (*VERSION_KEY, "id_tweet")]
+    latest = df.groupBy("id_tweet").agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_r"))
     return latest.select("id_tweet", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def merge_records(incoming: DataFrame, target_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge records (with collected_at) into the target table."""
-    spark = incoming.sparkSession
-    ensure_context_checkpoint(spark)
-    bucket = F.pmod(F.xxhash64("id_tweet"), F.lit(buckets)).cast("int")
-    fresh = _latest(incoming.withColumn("bucket", bucket))
-    if path_exists(spark, target_dir):
-        touched = fresh.select("bucket").distinct()
-        # At most ``buckets`` rows: a bounded broadcast.
-        current = spark.read.parquet(target_dir).join(F.broadcast(touched), "bucket")
-        fresh = _latest(current.unionByName(fresh))
-    merged = fresh.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(target_dir))
+def add_versions(incoming: DataFrame, target_dir: str, batch_id: int) -> None:
+    """Store a batch's records (with collected_at) under its id."""
+    latest_records(incoming).write.mode("overwrite").parquet(f"{target_dir}/batch={batch_id}")
 
 
 def upsert_stream(statuses_stream: DataFrame, lexicon: Lexicon, target_dir: str,
-                  checkpoint_dir: str, time_limit: float | None = None,
-                  buckets: int = DEFAULT_BUCKETS) -> None:
+                  checkpoint_dir: str, time_limit: float | None = None) -> None:
     """Merge every micro-batch of enriched records into the target."""
     recs = records.enrich(statuses_stream, lexicon, keep=["collected_at"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_records(batch, target_dir, buckets)
+        add_versions(batch, target_dir, batch_id)
 
     writer = recs.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     run_until_caught_up(writer, None, time_limit)
 
 
 def read_target(spark: SparkSession, target_dir: str) -> DataFrame:
-    return spark.read.parquet(target_dir).select(*RECORD_FIELDS, "collected_at")
+    """The table's current records."""
+    fields = StructType([*RECORD_SCHEMA, StructField("collected_at", TimestampType())])
+    return latest_records(spark.read.schema(fields).parquet(target_dir).select(*fields.names))
 
 
 def upsert_enriched_records(spark: SparkSession, data_dir: str, target_dir: str | None = None,
