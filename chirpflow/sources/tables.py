@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from chirpflow.schemas import TABLE_SCHEMAS
 
 
+#: Files that one micro-batch takes, so that a run with a time limit makes progress
+#: through a backlog instead of starting one huge batch again and again.
+FILES_PER_TRIGGER = 1_000
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -21,7 +26,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Streaming read of one table (a Parquet file or a folder of them).
 
     The path is given as a one-character glob so that a table stored as a

@@ -17,7 +17,7 @@ from chirpflow.functions.sentiment import Lexicon
 from chirpflow.operators import filters, records, topic
 from chirpflow.schemas import ENVELOPE_SCHEMA
 from chirpflow.session import new_run_dir, path_exists, use_utc
-from chirpflow.sources.tables import read_table, stream_table
+from chirpflow.sources.tables import FILES_PER_TRIGGER, read_table, stream_table
 from chirpflow.streaming.runner import run_until_caught_up
 
 ARCHIVE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -31,7 +31,8 @@ def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_topic_folder(spark: SparkSession, path: str) -> DataFrame:
-    return spark.readStream.schema(ENVELOPE_SCHEMA).parquet(path)
+    return (spark.readStream.schema(ENVELOPE_SCHEMA)
+            .option("maxFilesPerTrigger", str(FILES_PER_TRIGGER)).parquet(path))
 
 
 def stream_enriched_to_topic(statuses_stream: DataFrame, lexicon: Lexicon, topic_dir: str,
