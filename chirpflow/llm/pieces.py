@@ -32,6 +32,7 @@ class Transducer:
     and without character rules of its own; ValueError for another."""
 
     def __init__(self, path: str):
+        import ahocorasick
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -52,12 +53,23 @@ class Transducer:
                 f"ﬁ{SPACE}Ａ{SPACE}{SPACE}"):
             raise ValueError(f"{path} has no byte fallback or normalises characters")
         self.byte_ids = [by_byte[b] for b in range(256)]
-        self.begun = {p[:i] for p in self.ids for i in range(2, len(p))}
+        #: What each arc emits: a piece's id, or the bytes of a character without a piece.
+        self.emits = {p: (i,) for p, i in self.ids.items()}
+        self.arcs = ahocorasick.Automaton()
+        for piece in self.ids:
+            self.arcs.add_word(piece, (piece, len(piece), PIECE))
+        for letter in {c for p in self.ids for c in p} - self.ids.keys():
+            self.emits[letter] = self.as_bytes(letter)
+            self.arcs.add_word(letter, (letter, 1, BYTES))
+        self.arcs.make_automaton()
         #: No piece holds two characters side by side but these: texts fall apart elsewhere.
         self.joined = {p[i:i + 2] for p in self.ids for i in range(len(p) - 1)}
-        self.segments: dict[str, list[int]] = {}
+        self.segments: dict[str, tuple[int, ...]] = {}
         self.follows: dict[tuple[str, str], bool] = {}
 
+    def as_bytes(self, letter: str) -> tuple[int, ...]:
+        return tuple(self.byte_ids[b] for b in letter.encode("utf-8", "surrogatepass"))
+
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by the model's merges: best score first, then leftmost."""
         parts = list(text)
@@ -70,41 +82,32 @@ class Transducer:
         return parts
 
     def may_follow(self, left: str, right: str) -> bool:
-        pair = left, right
-        known = self.follows.get(pair)
-        if known is None:
-            known = self.follows[pair] = self.merged(left + right) == [left, right]
+        """Whether a model's encoding can hold the two side by side; any piece can come first."""
+        known = self.follows[left, right] = not left or self.merged(left + right) == [left, right]
         return known
 
-    def shortest_path(self, text: str) -> list[int]:
+    def shortest_path(self, text: str) -> tuple[int, ...]:
         """Composes the transducer with a text and returns the ids on the best path.
 
         The start of a text has one encoding, so one state at each place is
-        reached at a finite weight.
+        reached at a finite weight.  Arcs come in the order of their ends.
         """
-        size = len(text)
-        weights, pieces = [0.0, *[inf] * size], [""] * (size + 1)
-        for start in range(size):
-            before, weight = pieces[start], weights[start]
-            for end in range(start + 1, size + 1):
-                piece = text[start:end]
-                if piece in self.ids:
-                    total = weight + PIECE
-                elif end == start + 1:
-                    total = weight + BYTES
-                elif piece in self.begun:
-                    continue
-                else:
-                    break
-                if total < weights[end] and (not before or self.may_follow(before, piece)):
-                    weights[end], pieces[end] = total, piece
-        path, at = [], size
+        if len(text) == 1 and text not in self.emits:
+            return self.as_bytes(text)
+        weights, pieces = [0.0, *[inf] * len(text)], [""] * (len(text) + 1)
+        known = self.follows.get
+        for last, (piece, length, weight) in self.arcs.iter(text):
+            start = last + 1 - length
+            weight += weights[start]
+            if weight < weights[last + 1]:
+                allowed = known((pieces[start], piece))
+                if allowed or allowed is None and self.may_follow(pieces[start], piece):
+                    weights[last + 1], pieces[last + 1] = weight, piece
+        path, at = [], len(text)
         while at:
             path.append(pieces[at])
             at -= len(pieces[at])
-        return [i for p in reversed(path) for i in
-                ([self.ids[p]] if p in self.ids else
-                 [self.byte_ids[b] for b in p.encode("utf-8", "surrogatepass")])]
+        return tuple(i for p in reversed(path) for i in self.emits[p])
 
     def encode(self, text: str | None) -> list[int]:
         """Ids of a text; a null or empty one has none."""
@@ -124,7 +127,7 @@ class Transducer:
                 spaces = 0
         return out
 
-    def remember(self, segment: str) -> list[int]:
+    def remember(self, segment: str) -> tuple[int, ...]:
         if len(self.segments) + len(self.follows) > REMEMBERED:
             self.segments.clear()
             self.follows.clear()
@@ -134,11 +137,11 @@ class Transducer:
         for a, b in zip(cuts, cuts[1:], strict=False):
             part = segment[a:b]
             if part not in self.segments:
-                self.segments[part] = self.shortest_path(part) if part else []
+                self.segments[part] = self.shortest_path(part) if part else ()
             ids += self.segments[part]
         if len(segment) < 64:
-            self.segments[segment] = ids
-        return ids
+            self.segments[segment] = tuple(ids)
+        return tuple(ids)
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; bytes that are not UTF-8 become replacement characters."""
