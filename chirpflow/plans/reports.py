@@ -156,8 +156,8 @@ def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.01)
     """
     words = _tokens(deduped(spark, data_dir, ["text"]), 3).select(F.explode("tokens").alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
-    total = counts.agg(F.sum("occurrences")).first()[0] or 0
-    return counts.where(F.col("occurrences") > F.lit(total * support))
+    total = counts.agg(F.sum("occurrences")).scalar()
+    return counts.where(F.col("occurrences") > total * F.lit(support))
 
 
 def sample_statuses_by_language(spark: SparkSession, data_dir: str, fraction: float = 0.01,
@@ -182,11 +182,13 @@ def late_status_report(spark: SparkSession, data_dir: str, threshold_seconds: in
 def exact_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     s = statuses(spark, data_dir).withColumn("cleaned_tweet", clean_text(strip_non_ascii("text")))
     s = s.where(F.col("cleaned_tweet").isNotNull() & (F.col("cleaned_tweet") != ""))
-    agg = s.groupBy("cleaned_tweet").agg(
+    # Rows are copied for each distinct count; a digest as the key keeps the text out of them.
+    agg = s.groupBy(F.sha2("cleaned_tweet", 256).alias("digest")).agg(
+        F.any_value("cleaned_tweet").alias("cleaned_tweet"),
         F.count_distinct("id_str").alias("statuses"),
         F.count_distinct("user.id_str").alias("authors"),
         F.min_by("id_str", F.struct("created_at", id_number(), "id_str")).alias("first_id"))
-    return agg.where(F.col("statuses") >= 2)
+    return agg.where(F.col("statuses") >= 2).drop("digest")
 
 
 def ascii_strip_loss_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,18 +255,13 @@ def top_mentioned_accounts(spark: SparkSession, data_dir: str, k: int = 50) -> D
     return top.select("rank", "account", "statuses", "authors")
 
 
-def _pairs(arr):
-    """Unordered pairs (a < b) of a sorted array of distinct values."""
-    return F.flatten(F.transform(arr, lambda a, i: F.transform(
-        F.slice(arr, i + 2, F.greatest(F.size(arr) - i - 1, F.lit(0))),
-        lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")))))
-
-
 def hashtag_pairs(spark: SparkSession, data_dir: str, min_statuses: int = 2) -> DataFrame:
     """Co-occurring hashtag pairs; pairs are formed inside one status's tags only."""
     tags = deduped(spark, data_dir, ["text"]).select(F.array_sort(hashtags("text")).alias("tags"))
-    pairs = tags.where(F.size("tags") >= 2).select(F.explode(_pairs(F.col("tags"))).alias("p"))
-    counts = pairs.groupBy("p.tag_a", "p.tag_b").agg(F.count(F.lit(1)).alias("statuses"))
+    # One tag at a time with those after it, so that no array holds all pairs.
+    firsts = tags.where(F.size("tags") >= 2).select("tags", F.posexplode("tags").alias("at", "tag_a"))
+    pairs = firsts.select("tag_a", F.explode(F.expr("slice(tags, at + 2, size(tags))")).alias("tag_b"))
+    counts = pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("statuses"))
     return counts.where(F.col("statuses") >= min_statuses)
 
 
