@@ -103,6 +103,8 @@ class Transducer:
                 allowed = known((pieces[start], piece))
                 if allowed or allowed is None and self.may_follow(pieces[start], piece):
                     weights[last + 1], pieces[last + 1] = weight, piece
+        if weights[-1] == inf:
+            raise ValueError("no path: cut the text where no piece joins its characters")
         path, at = [], len(text)
         while at:
             path.append(pieces[at])
