@@ -4,12 +4,16 @@ A multinomial logistic regression over the word bigrams and trigrams of known no
 licence family of a paragraph, or none.  It is trained here on notices that are cut, thinned
 and set among other words, and its probabilities are calibrated on notices held back.  A
 family counts once a notice of it, compared word by word, is largely found in the paragraph.
+Notices are also found where they are wrapped over several lines.
 """
 
 from __future__ import annotations
 
 import random
 import re
+from bisect import bisect, insort
+from collections import Counter, deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,6 +68,9 @@ UNKNOWN = "unknown"
 WORD = re.compile(r"[^\W_]+(?:[-.][^\W_]+)*")
 #: Least probability of a family, and least share of a notice's bigrams in the paragraph.
 LEAST_PROBABILITY, LEAST_SHARE = 0.5, 0.75
+#: A wrapped notice may take so many times its own words, as comment signs and numbers at the
+#: start of lines can count as words.
+STRETCH = 2
 
 
 def ngrams(words: list[str]) -> set[tuple[str, ...]]:
@@ -103,6 +110,57 @@ class LicenceModel:
             return None
         return family, float(chances[best]), share
 
+    def grants(self, text: str) -> list[tuple[int, str, float, float]]:
+        """Line number from 0, family, probability and share of the notices in a whole text.
+
+        A line names the family that it grants as a whole, and those of the notices
+        that begin in it, wherever they end.
+        """
+        words = words_in(text)
+        pairs = list(zip(words, words[1:], strict=False))
+        seen = set(pairs)
+        known = [n for _, n in self.notices if len(seen & n) >= LEAST_SHARE * len(n)]
+        if not known:
+            return []
+        lines = [words_in(line) for line in text.split("\n")]
+        alone = {(i, f[0]): f[1:] for i, line in enumerate(lines) if (f := self.paragraph(line))}
+        passages = []
+        for first, last in {p for notice in known for p in stretches(pairs, notice)}:
+            if hit := self.paragraph(words[first:last + 2]):
+                passages.append((-hit[2], last - first, first, last, hit))
+        starts = np.cumsum([0, *map(len, lines)])
+        taken: list[tuple[int, int]] = []
+        found, covered = {}, set()
+        # The fullest and then the shortest passage first; those that overlap it say the same.
+        for _, _, first, last, hit in sorted(passages):
+            k = bisect(taken, (first, last))
+            if (k and taken[k - 1][1] >= first) or (k < len(taken) and taken[k][0] <= last):
+                continue
+            insort(taken, (first, last))
+            begin, end = (int(np.searchsorted(starts, i, side="right")) - 1 for i in (first, last + 1))
+            found.setdefault((begin, hit[0]), alone.get((begin, hit[0]), hit[1:]))
+            covered |= {(i, hit[0]) for i in range(begin, end + 1)}
+        found |= {place: rest for place, rest in alone.items() if place not in covered}
+        return [(*place, *rest) for place, rest in sorted(found.items())]
+
+
+def stretches(pairs: list[tuple[str, str]], notice: set) -> Iterator[tuple[int, int]]:
+    """First and last place in ``pairs`` of each short run that largely holds ``notice``."""
+    run: deque[int] = deque()
+    held: Counter = Counter()
+    for last, pair in enumerate(pairs):
+        if pair not in notice:
+            continue
+        run.append(last)
+        held[pair] += 1
+        while last - run[0] >= STRETCH * len(notice) or held[pairs[run[0]]] > 1:
+            gone = pairs[run.popleft()]
+            held[gone] -= 1
+            if not held[gone]:
+                del held[gone]
+        if len(held) >= LEAST_SHARE * len(notice):
+            yield run[0], last
+
 
 def softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=-1, keepdims=True))
@@ -154,7 +212,7 @@ def train_licences(copies: int = 60, seed: int = 7) -> LicenceModel:
 def scan_licences(docs: DataFrame, model: LicenceModel | None = None, text: str = "text",
                   keep=None) -> DataFrame:
     """``docs`` with ``licences``: paragraph number from 0, family, probability and share of
-    the notice found, for each paragraph (line) that grants a licence.
+    the notice found, for each paragraph (line) in which the grant of a licence begins.
 
     The array is empty for null and empty texts and for those without a notice.
     """
@@ -163,10 +221,8 @@ def scan_licences(docs: DataFrame, model: LicenceModel | None = None, text: str
     def start():
         def compute(texts):
             for whole in texts:
-                found = ((i, known.paragraph(words_in(p)))
-                         for i, p in enumerate((whole or "").split("\n")))
-                yield ([{"paragraph": i, "family": f[0], "probability": f[1], "share": f[2]}
-                        for i, f in found if f],)
+                yield ([dict(zip(("paragraph", "family", "probability", "share"), f, strict=True))
+                        for f in known.grants(whole or "")],)
 
         return compute
 

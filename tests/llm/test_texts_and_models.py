@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -192,3 +193,37 @@ def test_licences_are_named_and_others_are_not(spark, odd_docs, no_docs):
     assert (hit["paragraph"], hit["family"]) == (1, "MIT")
     assert licences.scan_licences(odd_docs, model).where("size(licences) > 0").count() == 0
     assert licences.scan_licences(no_docs, model).count() == 0
+
+
+#: How public licences are usually granted at the head of a file.
+GRANTS = {
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+           "software and associated documentation files (the \"Software\"), to deal in the Software "
+           "without restriction, including without limitation the rights to use and copy it.",
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are "
+           "permitted provided that the following conditions are met:",
+    "GPL": "This program is free software: you can redistribute it and/or modify it under the terms "
+           "of the GNU General Public License as published by the Free Software Foundation, either "
+           "version 3 of the License, or (at your option) any later version.",
+}
+
+
+@pytest.mark.parametrize("sign", ["", " * ", "C "])
+@pytest.mark.parametrize("width", [40, 60, 78])
+def test_wrapped_notices_are_found(width, sign):
+    model = licences.train_licences()
+    for family, grant in GRANTS.items():
+        lines = ["Some program", "", *textwrap.wrap(grant, width), "", "The end."]
+        found = model.grants("\n".join(sign + line for line in lines))
+        assert [f[1] for f in found] == [family]
+    every = "\n".join(textwrap.fill(grant, width, initial_indent=sign, subsequent_indent=sign)
+                      for grant in GRANTS.values())
+    assert {f[1] for f in model.grants(every)} == set(GRANTS)
+    for other in licences.OTHERS:
+        assert not model.grants(textwrap.fill(other, 20))
+
+
+def test_wrapped_notices_of_a_table(spark):
+    docs = spark.createDataFrame([(1, textwrap.fill(GRANTS["MIT"], 70))], "doc_id long, text string")
+    [hit] = licences.scan_licences(docs).first()["licences"]
+    assert (hit["paragraph"], hit["family"]) == (0, "MIT")
