@@ -3,8 +3,8 @@
 A folder holds files in ascending order of the document ids.  Each document is
 one zstandard frame, compressed with a dictionary that all files of the folder
 share.  A file is the frames, then an Arrow footer with a row for each document
-(its id, the end of its frame, its number of ids), then the footer's length and
-the first 8 bytes of the dictionary's SHA-256.
+(its id, the end of its frame, its number of ids) and the type of the stored ids, then the
+footer's length and the first 8 bytes of the dictionary's SHA-256.
 """
 
 from __future__ import annotations
@@ -49,18 +49,27 @@ def _put(path: str, parts: Iterable[bytes]) -> None:
     files.move(draft, place)
 
 
-def narrow(ids: bytes) -> bytes:
-    """Unsigned 32-bit ids as 16-bit ones."""
-    return np.frombuffer(ids, "<u4").astype("<u2").tobytes()
+def id_width(tokenizer: str, end_id: int) -> str:
+    """The smallest type that holds ``end_id`` and all ids of the tokenizer."""
+    from tokenizers import Tokenizer
 
+    ids = Tokenizer.from_file(tokenizer).get_vocab(with_added_tokens=True).values()
+    return "<u2" if max(end_id, *ids) < 1 << 16 else "<u4"
 
-def train_dictionary(docs: DataFrame, tokenizer: str, text: str = "text") -> bytes:
+
+def narrow(ids: bytes, width: str) -> bytes:
+    """Unsigned 32-bit ids as ones of the type ``width``."""
+    return ids if width == "<u4" else np.frombuffer(ids, "<u4").astype(width).tobytes()
+
+
+def train_dictionary(docs: DataFrame, tokenizer: str, width: str, text: str = "text") -> bytes:
     """A zstandard dictionary for the id arrays of documents, from a bounded sample."""
     def encode(batches):
         encoder = word_encoder(tokenizer)
         for batch in batches:
             ids = encoder(batch.column(0).to_pylist())
-            yield pa.RecordBatch.from_arrays([pa.array(map(narrow, ids), pa.binary())], ["ids"])
+            stored = pa.array([narrow(i, width) for i in ids], pa.binary())
+            yield pa.RecordBatch.from_arrays([stored], ["ids"])
 
     sample = (docs.where(F.length(text).between(1, SAMPLE_CHARS)).select(text).limit(SAMPLE_TEXTS)
               .mapInArrow(encode, "ids binary").collect())
@@ -82,7 +91,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     An empty table gives no file but the dictionary.
     """
     spark = docs.sparkSession
-    dictionary = train_dictionary(docs, tokenizer, text)
+    width = id_width(tokenizer, end_id)
+    dictionary = train_dictionary(docs, tokenizer, width, text)
     files, place = _place(folder)
     files.create_dir(place, recursive=True)
     _put(f"{folder}/{DICTIONARY}", [dictionary])
@@ -101,14 +111,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                     rows = batch.slice(first, ROWS_AT_ONCE)
                     names.append(rows.column(0))
                     for ids in encode(rows.column(1).to_pylist()):
-                        frame = compress(narrow(ids + end))
+                        frame = compress(narrow(ids + end, width))
                         sizes.append(len(ids) // 4 + 1)
                         total[0] += len(frame)
                         ends.append(total[0])
                         yield frame
             if names:
                 footer = pa.table({"id": pa.chunked_array(names), "end": pa.array(ends, pa.int64()),
-                                   "n_ids": pa.array(sizes, pa.int64())})
+                                   "n_ids": pa.array(sizes, pa.int64())}
+                                  ).replace_schema_metadata({"width": width})
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, footer.schema) as stream:
                     stream.write_table(footer)
@@ -148,6 +159,7 @@ class TokenFile:
         length = int.from_bytes(tail[:8], "little")
         with pa.ipc.open_stream(self.file.read_at(length, end - length)) as stream:
             self.index = stream.read_all()
+        self.width = self.index.schema.metadata[b"width"].decode()
         self.ends = self.index["end"].to_numpy()
         self.sizes = self.index["n_ids"].to_numpy()
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
@@ -157,7 +169,7 @@ class TokenFile:
         """The ids of the document in row ``k`` of ``index``; reads its frame alone."""
         start = int(self.ends[k - 1]) if k else 0
         frame = self.file.read_at(int(self.ends[k]) - start, start)
-        return np.frombuffer(self.decompress(frame), "<u2")
+        return np.frombuffer(self.decompress(frame), self.width)
 
 
 def read_token_files(spark: SparkSession, files: DataFrame, id_type, id_column: str = "doc_id",

@@ -71,6 +71,15 @@ def test_token_files_hold_all_ids_in_order(odd_docs, no_docs, tokenizers_dir, tm
     assert empty.count() == 0
 
 
+@pytest.mark.parametrize("end_id", [65_535, 65_536, 70_000])
+def test_token_files_hold_large_ids(odd_docs, tokenizers_dir, tmp_path, end_id):
+    files = token_files.write_token_files(odd_docs, f"{tmp_path}/a", tokenizers_dir(
+        "word_bpe_49k.json"), end_id)
+    got = token_files.read_token_files(odd_docs.sparkSession, files,
+                                       odd_docs.schema["doc_id"].dataType).collect()
+    assert {int(np.frombuffer(r["ids"], "<u4")[-1]) for r in got} == {end_id}
+
+
 def packed_exactly(pieces_, wanted, window):
     """Every id lies in one piece, and sequences are gapless and need no padding."""
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
