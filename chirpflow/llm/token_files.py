@@ -24,7 +24,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from chirpflow.llm.tokens import word_encoder
 
-#: The dictionary is trained on so many texts at most, each of so many
+#: The dictionary is trained on about so many texts, each of so many
 #: characters at most: long texts gain nothing from it.
 SAMPLE_TEXTS, SAMPLE_CHARS = 2_000, 20_000
 DICTIONARY_BYTES = 64 * 1024
@@ -62,7 +62,17 @@ def narrow(ids: bytes, width: str) -> bytes:
     return ids if width == "<u4" else np.frombuffer(ids, "<u4").astype(width).tobytes()
 
 
-def train_dictionary(docs: DataFrame, tokenizer: str, width: str, text: str = "text") -> bytes:
+def sample_texts(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """About ``SAMPLE_TEXTS`` texts from all over the table, chosen by a hash of id and text."""
+    fit = docs.where(F.length(text).between(1, SAMPLE_CHARS)).select(id_column, text)
+    share = SAMPLE_TEXTS / max(fit.count(), 1)
+    place = F.pmod(F.xxhash64(id_column, text), F.lit(1 << 40))
+    # The limit only matters where many rows are the same.
+    return fit.where(place < share * (1 << 40)).select(text).limit(2 * SAMPLE_TEXTS)
+
+
+def train_dictionary(docs: DataFrame, tokenizer: str, width: str, id_column: str = "doc_id",
+                     text: str = "text") -> bytes:
     """A zstandard dictionary for the id arrays of documents, from a bounded sample."""
     def encode(batches):
         encoder = word_encoder(tokenizer)
@@ -71,8 +81,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, width: str, text: str = "t
             stored = pa.array([narrow(i, width) for i in ids], pa.binary())
             yield pa.RecordBatch.from_arrays([stored], ["ids"])
 
-    sample = (docs.where(F.length(text).between(1, SAMPLE_CHARS)).select(text).limit(SAMPLE_TEXTS)
-              .mapInArrow(encode, "ids binary").collect())
+    sample = sample_texts(docs, id_column, text).mapInArrow(encode, "ids binary").collect()
     arrays = [bytes(r["ids"]) for r in sample]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()
@@ -92,7 +101,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     """
     spark = docs.sparkSession
     width = id_width(tokenizer, end_id)
-    dictionary = train_dictionary(docs, tokenizer, width, text)
+    dictionary = train_dictionary(docs, tokenizer, width, id_column, text)
     files, place = _place(folder)
     files.create_dir(place, recursive=True)
     _put(f"{folder}/{DICTIONARY}", [dictionary])

@@ -80,6 +80,14 @@ def test_token_files_hold_large_ids(odd_docs, tokenizers_dir, tmp_path, end_id):
     assert {int(np.frombuffer(r["ids"], "<u4")[-1]) for r in got} == {end_id}
 
 
+def test_dictionary_learns_from_the_whole_table(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "concat('s', id div 5000) as text")
+    drawn = Counter(r["text"] for r in token_files.sample_texts(docs).collect())
+    assert set(drawn) == {"s0", "s1", "s2", "s3"} and min(drawn.values()) > 300
+    assert 1500 < sum(drawn.values()) < 2500
+    assert token_files.sample_texts(docs.limit(50)).count() == 50
+
+
 def packed_exactly(pieces_, wanted, window):
     """Every id lies in one piece, and sequences are gapless and need no padding."""
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
