@@ -23,6 +23,8 @@ from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, St
 
 from chirpflow.session import new_run_dir
 
+#: Equal conversations whose ids agree but for the last this many travel as one row.
+IDS_A_ROW = 4096
 #: Turns that one range's tree holds, about; some 500 bytes each in a Python worker.
 TURNS_A_RANGE = 500_000
 DIGEST = 16
@@ -95,20 +97,21 @@ def medians_first(n: int) -> Iterator[int]:
 def distinct_sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """(turn digests, sizes, conversations, smallest id, digest of the ids) for each sequence.
 
-    Rows come sorted by sequence and id, so equal conversations need no memory.
+    Rows hold these for blocks of ids, with the ids as text.  They come sorted by sequence
+    and id, so equal conversations need no memory.
     """
     last = None
     for batch in batches:
         for first in range(0, batch.num_rows, ROWS_AT_ONCE):
             columns = (c.to_pylist() for c in batch.slice(first, ROWS_AT_ONCE).columns)
-            for key, sizes, conv_id in zip(*columns, strict=True):
+            for key, sizes, n_convs, conv_id, ids in zip(*columns, strict=True):
                 if last and key == last[0]:
-                    last[2] += 1
-                    last[4].update(b",%d" % conv_id)
+                    last[2] += n_convs
+                    last[4].update(f",{ids}".encode())
                 else:
                     if last:
                         yield tuple(last)
-                    last = [key, sizes, 1, conv_id, sha256(b"%d" % conv_id)]
+                    last = [key, sizes, n_convs, conv_id, sha256(ids.encode())]
     if last:
         yield tuple(last)
 
@@ -235,12 +238,17 @@ def build_prefix_trie(conversations: DataFrame, turns: str = "turns",
         F.unhex(F.array_join(F.transform(listed, digest), "")).alias("key"),
         F.transform(listed, lambda t: F.octet_length(filled(t, "text"))).alias("sizes"),
         F.col(conv_id).cast("long").alias("conv_id"))
+    keyed = keyed.groupBy("key", F.expr(f"conv_id div {IDS_A_ROW}")).agg(
+        F.first("sizes").alias("sizes"), F.count("*").alias("n_convs"),
+        F.min("conv_id").alias("conv_id"), F.array_join(F.sort_array(
+            F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids")).select(
+                "key", "sizes", "n_convs", "conv_id", "ids")
     folder = new_run_dir(spark, "prefix-trie")
     keyed.write.parquet(f"{folder}/keys")
     keyed = spark.read.parquet(f"{folder}/keys")
     total = keyed.agg(F.sum(F.size("sizes") + 1)).first()[0] or 0
 
-    # Equal keys share a range; the ids of equal conversations are hashed as they pass.
+    # Equal keys share a range, where the ids of equal conversations are hashed as they pass.
     keyed.repartitionByRange(1 + total // TURNS_A_RANGE, "key").sortWithinPartitions(
         "key", "conv_id").mapInArrow(
             lambda batches: to_batches(range_nodes(TaskContext.get().partitionId(), batches), PARTS),

@@ -30,6 +30,7 @@ def expected(conversations):
 @pytest.mark.parametrize("turns_a_range", [1, 7, 1000])
 def test_equals_all_prefixes(spark, monkeypatch, turns_a_range):
     monkeypatch.setattr(prefix_trie, "TURNS_A_RANGE", turns_a_range)
+    monkeypatch.setattr(prefix_trie, "IDS_A_ROW", 20)
     # Made up for the test: shared openings, copies, one long conversation and no turns at all.
     a, b, c = ("user", "hello"), ("assistant", "wörld"), ("user", "")
     texts = [(), (a,), (a, b), (a, b), (a, b, c), (a, c), (b,), (b, a, a), (c,) * 40, (c, c), ("user:", "x"),
