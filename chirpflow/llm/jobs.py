@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.llm import (grades, languages, licences, packing, pieces, repeats, rules, simhash,
-                           sketches, token_files)
+from chirpflow.llm import (byte_pairs, grades, languages, licences, packing, pieces, repeats, rules,
+                           simhash, sketches, token_files)
 from chirpflow.session import new_run_dir
 
 #: Ids that end a document in token files and in packed sequences.
@@ -116,3 +116,12 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
                            sketches.as_text(F.col("sketch")).alias("fingerprint"),
                            sketches.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
                            "near_edited", "near_next")
+
+
+def document_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level BPE ids of each document as a digest, and one of the bytes they decode to."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.encode_texts(documents(spark, data_dir), ranks, keep=["doc_id"])
+    return byte_pairs.decode_texts(encoded, ranks).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
