@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.llm import (byte_pairs, grades, languages, licences, packing, pieces, repeats, rules,
-                           simhash, sketches, token_files)
+from chirpflow.llm import (alignment, byte_pairs, grades, languages, licences, packing, pieces,
+                           repeats, rules, simhash, sketches, token_files)
 from chirpflow.session import new_run_dir
 
 #: Ids that end a document in token files and in packed sequences.
@@ -125,3 +125,10 @@ def document_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_pairs.decode_texts(encoded, ranks).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document."""
+    return alignment.align_tokenizers(
+        documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model"), keep=["doc_id"])
