@@ -15,8 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from hashlib import sha256
-from itertools import accumulate
-from math import inf
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -59,23 +58,25 @@ class Aligner:
         if (self.bytewise.normalizer or self.model.normalize(" ﬁ Ａ  ")
                 != f"{SPACE * 2}ﬁ{SPACE}Ａ{SPACE * 2}" or any(SPACE in p.lstrip(SPACE) for p in pieces)):
             raise ValueError("the tokenizers change characters or join words")
-        self.piece_bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i)
-                            else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        self.piece_bytes = TokenBytes([bytes([int(p[3:5], 16)]) if self.model.is_byte(i)
+                                       else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)])
         # The alphabet writes printable bytes as themselves and the others, in order, from 256 on.
         letters = sorted(ByteLevel.alphabet(), key=ord)
         plain = [c for c in letters if ord(c) < 256]
         others = sorted(set(range(256)) - {ord(c) for c in plain})
         as_byte = {c: ord(c) for c in plain} | dict(zip(letters[len(plain):], others, strict=True))
-        self.byte_bytes = {i: bytes(as_byte.get(c, 0) for c in token)
-                           for token, i in self.bytewise.get_vocab().items()}
+        self.byte_bytes = TokenBytes([bytes(as_byte.get(c, 0) for c in self.bytewise.id_to_token(i))
+                                      for i in range(self.bytewise.get_vocab_size())])
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
-        #: Groups as text, linked pairs as 64-bit integers, and tokens of both kinds.
+        #: Groups of each word as text.
         self.groups: list[str] = []
-        self.links: list[bytes] = []
-        self.tokens: list[tuple[int, int]] = []
+        #: Linked pairs of all words, and for each word how many tokens of both kinds, groups
+        #: and links it has; one array for each time that words were added.
+        self.links: list[np.ndarray] = []
+        self.sizes: list[np.ndarray] = []
         #: Words with characters that a tokenizer can't give back.
         self.changed: set[int] = set()
         self.held = 0
@@ -88,61 +89,98 @@ class Aligner:
         """Numbers of the words of each text; none if its bytes can't all be given back."""
         split = [[] if not t else WORD_START.split(t) if ODD_SPACE.search(t) else t.split(" ")
                  for t in texts]
-        new = list(set().union(*split).difference(self.number))
-        found = zip(new, self.bytewise.encode_batch([f" {w}" for w in new], add_special_tokens=False),
-                    self.model.encode(new, return_type="proto", num_threads=1), strict=True)
-        for word, a, b in found:
-            self.add(word, a, b.pieces)
+        new = set().union(*split).difference(self.number)
+        # White space at an end could mix with the next word's.
+        apart = [w for w in new if not w or w[0].isspace() or w[-1].isspace()]
+        self.add(list(new.difference(apart)))
+        for word in apart:
+            self.add([word])
         numbers = (np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
                    for words in split)
         return [n[:0] if self.changed and not self.changed.isdisjoint(n.tolist()) else n
                 for n in numbers]
 
-    def add(self, word: str, by_bytes, by_pieces) -> None:
-        text = f" {word}"
+    def add(self, words: list[str]) -> None:
+        """Aligns all words in one text, or, if its bytes aren't given back, those that can be."""
+        if not words:
+            return
+        text = "".join(f" {w}" for w in words)
         data = text.encode()
-        a, b = by_bytes.ids, [p.id for p in by_pieces]
-        tokens_a = [self.byte_bytes[i] for i in a]
-        tokens_b = [self.piece_bytes[i] for i in b]
-        at = self.number[word] = len(self.groups)
-        if b"".join(tokens_a) != data or b"".join(tokens_b) != data:
-            self.changed.add(at)
-            groups, links = "", b""
-        else:
-            place = range(len(text) + 1) if text.isascii() else [
-                0, *accumulate(len(c.encode()) for c in text)]
-            ends_a = token_ends([(place[s], place[e]) for s, e in by_bytes.offsets], tokens_a)
+        by_bytes = self.bytewise.encode(text, add_special_tokens=False)
+        by_pieces = self.model.encode(data[1:], return_type="offset_mapping")
+        a, b = np.array(by_bytes.ids, np.int64), np.array(by_pieces["ids"], np.int64)
+        if self.byte_bytes.join(a) == self.piece_bytes.join(b) == data:
+            starts, ends = pairs_of(by_bytes.offsets)
+            if len(data) > len(text):
+                codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+                width = 1 + (codes > 0x7f) + (codes > 0x7ff) + (codes > 0xffff)
+                place = np.append(0, np.cumsum(width))
+                starts, ends = place[starts], place[ends]
             # Spans of pieces are in bytes and leave out the space that the model adds.
-            ends_b = token_ends([(p.begin + 1, p.end + 1) for p in by_pieces], tokens_b)
-            groups, links = self.align(a, b, ends_a, ends_b)
-        self.groups.append(groups)
+            self.align(words, a, b, token_ends(starts, ends, self.byte_bytes.sizes[a]),
+                       token_ends(*pairs_of(by_pieces["offsets"]) + 1, self.piece_bytes.sizes[b]))
+        elif len(words) > 1:
+            self.add(words[:len(words) // 2])
+            self.add(words[len(words) // 2:])
+        else:
+            self.changed.add(len(self.groups))
+            self.remember(words, [""], np.zeros((1, 4), np.int64), np.zeros(0, np.int64))
+
+    def align(self, words: list[str], a: np.ndarray, b: np.ndarray, ends_a: np.ndarray,
+              ends_b: np.ndarray) -> None:
+        """Groups and links of words, from the ids in their joined text and where they end."""
+        word_ends = np.cumsum([1 + len(w.encode()) for w in words])
+        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        # Each token of the one kind is linked to those of the other from where it starts on.
+        first = np.searchsorted(ends_b, np.append(0, ends_a[:-1]), "right")
+        n = np.searchsorted(ends_b, ends_a) - first + 1
+        of_a = np.repeat(np.arange(len(a)), n)
+        of_b = np.arange(len(of_a)) - np.repeat(np.cumsum(n) - n - first, n)
+        sizes = [np.bincount(np.searchsorted(word_ends, x), minlength=len(words))
+                 for x in (ends_a, ends_b, cuts, ends_a[of_a])]
+
+        # Ids in the order of their groups, each with the mark that follows it.
+        marks = np.concatenate([np.isin(ends_a, cuts) * 1, np.isin(ends_b, cuts) * 2
+                                + np.isin(ends_b, word_ends)])
+        group = np.concatenate([np.searchsorted(cuts, ends_a) * 2, np.searchsorted(cuts, ends_b) * 2 + 1])
+        order = np.argsort(group, kind="stable")
+        ids = map(str, np.concatenate([a, b])[order].tolist())
+        groups = "".join(chain.from_iterable(zip(
+            ids, map(",|;\n".__getitem__, marks[order].tolist()), strict=True))).split("\n")[:-1]
+        self.remember(words, groups, np.stack(sizes, axis=1), a[of_a] * self.n_pieces + b[of_b])
+
+    def remember(self, words: list[str], groups: list[str], sizes: np.ndarray,
+                 links: np.ndarray) -> None:
+        self.number.update(zip(words, range(len(self.groups), len(self.groups) + len(words)), strict=True))
+        self.groups += groups
+        self.sizes.append(sizes)
         self.links.append(links)
-        self.tokens.append((len(a), len(b)))
-        self.held += 400 + 2 * len(data) + len(groups) + len(links)
-
-    def align(self, a: list[int], b: list[int], ends_a: list[int],
-              ends_b: list[int]) -> tuple[str, bytes]:
-        groups, links = [], []
-        i = j = first_a = first_b = 0
-        while i < len(a):
-            links.append(a[i] * self.n_pieces + b[j])
-            step = ends_a[i] - ends_b[j]
-            i += step <= 0
-            j += step >= 0
-            if not step:
-                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-                first_a, first_b = i, j
-        return ";".join(groups), np.array(links, "<i8").tobytes()
-
-
-def token_ends(spans: list[tuple[int, int]], tokens: list[bytes]) -> list[int]:
+        self.held += 300 * len(words) + sum(map(len, groups)) + 2 * sum(map(len, words)) + links.nbytes
+
+
+class TokenBytes:
+    """What each id of a vocabulary stands for."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.tokens = tokens
+        self.sizes = np.array([len(t) for t in tokens])
+
+    def join(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
+
+def pairs_of(spans: list[tuple[int, int]]) -> np.ndarray:
+    """All starts, and all ends."""
+    return np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(spans)).reshape(-1, 2).T
+
+
+def token_ends(starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The byte where each token ends: that of its span, unless it shares a character with
     the next token or has no span of its own; then as many bytes on as it has itself."""
-    ends = [0]
-    following = [start for start, _ in spans[1:]] + [inf]
-    for (start, end), after, token in zip(spans, following, tokens, strict=True):
-        ends.append(end if start < end <= after else ends[-1] + len(token))
-    return ends[1:]
+    known = np.flatnonzero((starts < ends) & (ends <= np.append(starts[1:], ends[-1])))
+    before = np.searchsorted(known, np.arange(len(ends)), "right")
+    reached = np.cumsum(sizes)
+    return reached + np.append(0, ends[known] - reached[known])[before]
 
 
 def aligner(byte_file: str, piece_file: str) -> Aligner:
@@ -157,11 +195,13 @@ def aligner(byte_file: str, piece_file: str) -> Aligner:
 
 def linked_pairs(words: Aligner, times: np.ndarray) -> pa.RecordBatch:
     """(pair, n): how often the words, as many times each, link two ids."""
-    used = np.flatnonzero(times)
-    links = [words.links[i] for i in used]
-    pairs, at = np.unique(np.frombuffer(b"".join(links), "<i8"), return_inverse=True)
-    n = np.bincount(at, np.repeat(times[used], [len(x) // 8 for x in links]), len(pairs))
-    return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n.astype(np.int64))], ["pair", "n"])
+    none = np.zeros(0, np.int64)
+    links = np.concatenate([none, *words.links])
+    n = np.repeat(times, np.concatenate([none, *(s[:, 3] for s in words.sizes)])[:len(times)])
+    links = links[:len(n)][n > 0]
+    pairs, at = np.unique(links, return_inverse=True)
+    n = np.bincount(at, n[n > 0], len(pairs)).astype(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
 
 def count_pairs(docs: DataFrame, text: str, files: tuple[str, str]) -> DataFrame:
@@ -195,38 +235,35 @@ class Totals:
         self.values = np.stack([np.ones_like(counts), np.where(best, 1, 0), counts], axis=1)
         self.words = None
 
-    def extend(self) -> None:
-        """Adds rows for words not summed yet: tokens, groups, links, then frequent links, those
-        of the best count, and the sum of the counts."""
-        aligned, first = aligner(*self.files), len(self.sums)
-        new = aligned.links[first:]
-        links, sizes = np.frombuffer(b"".join(new), "<i8"), np.array([len(x) // 8 for x in new])
-        at = np.searchsorted(self.pairs, links)
-        known = self.pairs[at] == links
-        word = np.repeat(np.arange(len(new)), sizes)[known]
-        frequent = [np.bincount(word, v, len(new)).astype(np.int64) for v in self.values[at[known]].T]
-        groups = [g.count(";") + 1 for g in aligned.groups[first:]]
-        self.sums = np.concatenate([self.sums, np.stack(
-            [*np.array(aligned.tokens[first:]).T, groups, sizes, *frequent], axis=1)])
+    def extend(self, aligned: Aligner) -> None:
+        """Adds a row for each new word: tokens, groups, links, then frequent links, those of
+        the best count, and the sum of the counts."""
+        for links, sizes in zip(aligned.links[self.seen:], aligned.sizes[self.seen:], strict=True):
+            at = np.searchsorted(self.pairs, links)
+            known = self.pairs[at] == links
+            word = np.repeat(np.arange(len(sizes)), sizes[:, 3])
+            frequent = [np.bincount(word[known], v, len(sizes)).astype(np.int64)
+                        for v in self.values[at[known]].T]
+            for i, pair in zip(word[~known].tolist(), links[~known].tolist(), strict=True):
+                self.rare.setdefault(len(self.sums) + i, []).append(pair)
+            self.sums = np.concatenate([self.sums, np.column_stack([sizes, *frequent])])
+        self.seen = len(aligned.links)
 
     def __call__(self, texts: list[str | None]) -> Iterator[tuple]:
         aligned = aligner(*self.files)
         if self.words is not aligned.number:
-            self.words, self.sums = aligned.number, np.zeros((0, 7), np.int64)
+            self.words, self.seen, self.rare = aligned.number, 0, {}
+            self.sums = np.zeros((0, 7), np.int64)
         found = aligned.look_up(texts)
-        if len(self.sums) < len(aligned.groups):
-            self.extend()
+        self.extend(aligned)
         for numbers in found:
             if not len(numbers):
                 yield 0, 0, 0, 0, 0, 0, "", None
                 continue
             groups = ";".join(map(aligned.groups.__getitem__, numbers.tolist()))
             *counts, links, known, n_best, count_sum = self.sums[numbers].sum(axis=0).tolist()
-            rare = None
-            if known < links:
-                some = numbers[self.sums[numbers, 3] > self.sums[numbers, 4]]
-                rare = np.frombuffer(b"".join(aligned.links[i] for i in some), "<i8")
-                rare = rare[self.pairs[np.searchsorted(self.pairs, rare)] != rare]
+            rare = None if known == links else [
+                pair for i in numbers.tolist() for pair in self.rare.get(i, ())]
             yield *counts, links, n_best, count_sum, sha256(groups.encode()).hexdigest(), rare
 
 
