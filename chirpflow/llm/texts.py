@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
@@ -20,6 +21,16 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").split() if text else []
 
 
+def values_of(column: pa.Array) -> list:
+    """The Python values of a column; whole numbers in lists are read all at once."""
+    if not (pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type)):
+        return column.to_pylist()
+    numbers = column.flatten().to_numpy(zero_copy_only=False).tolist()
+    ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+    return [numbers[start:end] if valid else None for start, end, valid in zip(
+        [0, *ends], ends, column.is_valid().to_pylist(), strict=False)]
+
+
 def add_columns(docs: DataFrame, column: str, fields: str,
                 start: Callable[[], Callable[[list], Iterable[tuple]]],
                 keep: Sequence[str] | None = None, rows: int = ROWS_AT_ONCE) -> DataFrame:
@@ -45,7 +56,7 @@ def add_columns(docs: DataFrame, column: str, fields: str,
         for batch in batches:
             for first in range(0, batch.num_rows, rows):
                 part = batch.slice(first, rows)
-                made = zip(*compute(part.column(at).to_pylist()), strict=True)
+                made = zip(*compute(values_of(part.column(at))), strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(i) for i in kept]
                     + [pa.array(c, type=t) for c, t in zip(made, types, strict=True)], names=names)
