@@ -17,11 +17,13 @@ INTEGER = "integer"   # a JSON number without fraction or exponent, in BIGINT ra
 BOOLEAN = "boolean"
 OBJECT = "object"
 NUMBER_ARRAY = "number_array"
+STRING_OR_INTEGER = "string_or_integer"
 
 _TYPE_PATTERNS = {
     STRING: "^(STRING|VOID)$",
     NUMBER: "^(BIGINT|DOUBLE|DECIMAL\\(\\d+,\\d+\\)|VOID)$",
     INTEGER: "^(BIGINT|VOID)$",
+    STRING_OR_INTEGER: "^(STRING|BIGINT|VOID)$",
     BOOLEAN: "^(BOOLEAN|VOID)$",
     OBJECT: "^(OBJECT<.*>|VOID)$",
     NUMBER_ARRAY: "^(ARRAY<(BIGINT|DOUBLE|DECIMAL\\(\\d+,\\d+\\)|VOID)>|VOID)$",

@@ -25,6 +25,8 @@ CLASSIC_TIME = ("^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug
 # ISO 8601 with a zone: 'Z' or an hh:mm offset, optional fraction.
 ISO_TIME = "^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2}:\\d{2})$"
 
+MOST_SECONDS = 9_000_000_000_000
+
 OUTCOME_OK = "ok"
 OUTCOME_NOT_OBJECT = "not_object"
 OUTCOME_NO_ID = "no_id"
@@ -39,14 +41,25 @@ def parse_status_time(text: Column) -> Column:
             .when(text.rlike(ISO_TIME), text.try_cast("timestamp")))
 
 
-def line_outcome(v: Column) -> Column:
+def status_time(v: Column, path: str, epoch_times: bool = False) -> Column:
+    """The instant at ``path``: an accepted text, or seconds since 1970 if ``epoch_times``."""
+    time = parse_status_time(J.get_field(v, path, J.STRING))
+    if not epoch_times:
+        return time
+    seconds = F.when(J.variant_type(v, path) == "BIGINT", J.get_field(v, path, J.INTEGER))
+    # Beyond these, an instant of microseconds does not fit.
+    return F.when(seconds.between(-MOST_SECONDS, MOST_SECONDS), F.timestamp_seconds(seconds)).otherwise(time)
+
+
+def line_outcome(v: Column, epoch_times: bool = False) -> Column:
     """Parse outcome of a line parsed into a VARIANT (first rule that applies)."""
     id_type = J.variant_type(v, "$.id_str")
-    created = J.get_field(v, "$.created_at", J.STRING)
+    times = dict.fromkeys(("$.created_at", "$.user.created_at"), J.STRING_OR_INTEGER)
+    types = STATUS_JSON_TYPES | (times if epoch_times else {})
     return (F.when(~J.is_object(v), F.lit(OUTCOME_NOT_OBJECT))
             .when(id_type.isNull() | (id_type == "VOID"), F.lit(OUTCOME_NO_ID))
-            .when(~J.all_types_ok(v, STATUS_JSON_TYPES), F.lit(OUTCOME_WRONG_TYPE))
-            .when(parse_status_time(created).isNull(), F.lit(OUTCOME_BAD_TIME))
+            .when(~J.all_types_ok(v, types), F.lit(OUTCOME_WRONG_TYPE))
+            .when(status_time(v, "$.created_at", epoch_times).isNull(), F.lit(OUTCOME_BAD_TIME))
             .otherwise(F.lit(OUTCOME_OK)))
 
 
@@ -54,7 +67,7 @@ def is_good(outcome: Column) -> Column:
     return outcome.isin(OUTCOME_OK, OUTCOME_BAD_TIME)
 
 
-def status_from_variant(v: Column) -> list[Column]:
+def status_from_variant(v: Column, epoch_times: bool = False) -> list[Column]:
     """The status columns (collected_at excluded) read from a parsed line."""
     def s(path):
         return J.get_field(v, path, J.STRING)
@@ -66,12 +79,12 @@ def status_from_variant(v: Column) -> list[Column]:
         s("$.user.id_str").alias("id_str"), s("$.user.screen_name").alias("screen_name"),
         s("$.user.location").alias("location"), s("$.user.description").alias("description"),
         i("$.user.followers_count").alias("followers_count"),
-        parse_status_time(s("$.user.created_at")).alias("created_at")))
+        status_time(v, "$.user.created_at", epoch_times).alias("created_at")))
     coords = F.when(J.variant_type(v, "$.coordinates").startswith("OBJECT"), F.struct(
         s("$.coordinates.type").alias("type"),
         J.get_field(v, "$.coordinates.coordinates", J.NUMBER_ARRAY).alias("coordinates")))
     cols = {
-        "id_str": s("$.id_str"), "created_at": parse_status_time(s("$.created_at")),
+        "id_str": s("$.id_str"), "created_at": status_time(v, "$.created_at", epoch_times),
         "text": s("$.text"), "lang": s("$.lang"), "source": s("$.source"),
         "retweeted": J.get_field(v, "$.retweeted", J.BOOLEAN), "user": user,
         "coordinates": coords, "retweet_count": i("$.retweet_count"),

@@ -1,8 +1,8 @@
 """Land raw status JSON lines as typed statuses, quarantining bad lines.
 
-Two checkpointed streams read the landed lines: one appends good lines as
-typed statuses, the other appends bad lines with their reason.  Each has its
-own file sink, so each is exactly-once and a restart re-reads no file.
+One checkpointed stream parses each line once and writes it to one table, good lines as typed
+statuses under ``route=good`` and others with their reason under ``route=quarantine``.  The
+file sink makes both exactly-once together, and a restart re-reads no file.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from chirpflow.functions import json_checks as J
 from chirpflow.functions.status_json import is_good, line_outcome, status_from_variant
 from chirpflow.schemas import STATUS_SCHEMA
-from chirpflow.session import new_run_dir, use_utc
-from chirpflow.sources.tables import read_table, stream_table
+from chirpflow.session import new_run_dir, qualified_path, use_utc
+from chirpflow.sources.tables import FILES_PER_TRIGGER, read_table, stream_table
 from chirpflow.streaming.runner import run_until_caught_up
 from pyspark.sql import types as T
 
@@ -22,37 +22,82 @@ LANDED_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
     + [f for f in STATUS_SCHEMA.fields if f.name != "collected_at"])
 
-QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string, reason string"
+GOOD, QUARANTINE = "good", "quarantine"
+ROUTED_SCHEMA = T.StructType(
+    [*LANDED_SCHEMA, *(T.StructField(c, T.StringType()) for c in ("line", "reason", "route"))])
 
 
-def _with_outcome(lines: DataFrame) -> DataFrame:
+def _with_outcome(lines: DataFrame, epoch_times: bool = False) -> DataFrame:
     return (lines.withColumn("_v", J.parse_variant(F.col("line")))
-            .withColumn("outcome", line_outcome(F.col("_v"))))
+            .withColumn("outcome", line_outcome(F.col("_v"), epoch_times)))
 
 
-def typed_statuses(lines: DataFrame) -> DataFrame:
-    """Good lines as typed nested statuses with their file name and line number."""
-    o = _with_outcome(lines).where(is_good(F.col("outcome")))
-    return o.select("file_name", "line_no", *status_from_variant(F.col("_v")))
+def routed_lines(lines: DataFrame, epoch_times: bool = False) -> DataFrame:
+    """Every line once: the fields of a good one, or the text of a bad one and its reason."""
+    parsed = _with_outcome(lines, epoch_times).withColumn("_good", is_good(F.col("outcome")))
+    good, bad = F.col("_good"), ~F.col("_good")
+    return parsed.select(
+        "file_name", "line_no",
+        *[F.when(good, c).alias(f.name) for c, f in zip(
+            status_from_variant(F.col("_v"), epoch_times), LANDED_SCHEMA[2:], strict=True)],
+        F.when(bad, F.col("line")).alias("line"), F.when(bad, F.col("outcome")).alias("reason"),
+        F.when(good, F.lit(GOOD)).otherwise(F.lit(QUARANTINE)).alias("route"))
 
 
-def quarantined_lines(lines: DataFrame) -> DataFrame:
-    o = _with_outcome(lines).where(~is_good(F.col("outcome")))
-    return o.select("file_name", "line_no", "line", F.col("outcome").alias("reason"))
+def land_stream(lines_stream: DataFrame, output_dir: str, checkpoint_dir: str,
+                time_limit: float | None = None, epoch_times: bool = False) -> None:
+    """Lands lines; with ``epoch_times``, a time may also be a whole number of seconds."""
+    writer = (routed_lines(lines_stream, epoch_times).writeStream.format("parquet")
+              .outputMode("append").partitionBy("route").option("checkpointLocation", checkpoint_dir))
+    run_until_caught_up(writer, output_dir, time_limit)
 
 
-def land_stream(lines_stream: DataFrame, statuses_dir: str, quarantine_dir: str,
-                checkpoint_root: str, time_limit: float | None = None) -> None:
-    good = (typed_statuses(lines_stream).writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", f"{checkpoint_root}/statuses"))
-    bad = (quarantined_lines(lines_stream).writeStream.format("parquet").outputMode("append")
-           .option("checkpointLocation", f"{checkpoint_root}/quarantine"))
-    run_until_caught_up(good, statuses_dir, time_limit)
-    run_until_caught_up(bad, quarantine_dir, time_limit)
+def read_landed(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The typed statuses of a landing."""
+    landed = spark.read.schema(ROUTED_SCHEMA).parquet(output_dir)
+    return landed.where(F.col("route") == GOOD).select(*LANDED_SCHEMA.names)
 
 
-def read_landed(spark: SparkSession, statuses_dir: str) -> DataFrame:
-    return spark.read.schema(LANDED_SCHEMA).parquet(statuses_dir)
+def stream_landed(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The typed statuses of a landing, as they arrive."""
+    landed = spark.readStream.schema(ROUTED_SCHEMA).option(
+        "maxFilesPerTrigger", str(FILES_PER_TRIGGER)).parquet(output_dir)
+    return landed.where(F.col("route") == GOOD).select(*LANDED_SCHEMA.names)
+
+
+def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The bad lines of a landing, each with its reason."""
+    landed = spark.read.schema(ROUTED_SCHEMA).parquet(output_dir)
+    return landed.where(F.col("route") == QUARANTINE).select("file_name", "line_no", "line", "reason")
+
+
+def stream_line_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all text files at any depth below ``folder``, with the files' relative paths.
+
+    Only a line feed ends a line.  Files of any age are taken, as copied ones may be old.
+    Lines have no number: a large file is read in parts.
+    """
+    lines = (spark.readStream.format("text").option("recursiveFileLookup", "true")
+             .option("lineSep", "\n").option("maxFileAge", "36500d")
+             .option("maxFilesPerTrigger", str(FILES_PER_TRIGGER)).load(folder))
+    # Paths come as URLs, in which only a plus sign stands for itself and must be kept.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    root = qualified_path(spark, folder)
+    return lines.select(F.substr(path, F.lit(len(root) + 2)).alias("file_name"),
+                        F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
+
+
+def land_status_files(spark: SparkSession, folder: str, output_dir: str | None = None,
+                      time_limit: float | None = None) -> DataFrame:
+    """Land all JSON-lines files below ``folder``; return the typed statuses.
+
+    Pass the same ``output_dir`` again to land only files added since.
+    """
+    use_utc(spark)
+    out = output_dir or new_run_dir(spark, "file-landing")
+    land_stream(stream_line_files(spark, folder), f"{out}/landed", f"{out}/_checkpoint",
+                time_limit, epoch_times=True)
+    return read_landed(spark, f"{out}/landed").drop("line_no")
 
 
 def land_status_json(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -60,9 +105,9 @@ def land_status_json(spark: SparkSession, data_dir: str, output_dir: str | None
     """Land the status_json table; return the typed statuses."""
     use_utc(spark)
     out = output_dir or new_run_dir(spark, "landing")
-    land_stream(stream_table(spark, data_dir, "status_json"), f"{out}/statuses",
-                f"{out}/quarantine", f"{out}/_checkpoints", time_limit)
-    return read_landed(spark, f"{out}/statuses")
+    land_stream(stream_table(spark, data_dir, "status_json"), f"{out}/landed",
+                f"{out}/_checkpoint", time_limit)
+    return read_landed(spark, f"{out}/landed")
 
 
 def status_json_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,11 +24,10 @@ def collect_to_archive(spark: SparkSession, data_dir: str, run_dir: str | None =
     use_utc(spark)
     run = run_dir or new_run_dir(spark, "collect")
     ck = f"{run}/_checkpoints"
-    landing.land_stream(stream_table(spark, data_dir, "status_json"), f"{run}/statuses",
-                        f"{run}/quarantine", f"{ck}/landing", time_limit)
+    landing.land_stream(stream_table(spark, data_dir, "status_json"), f"{run}/landed",
+                        f"{ck}/landing", time_limit)
     lex = Lexicon.from_table(read_table(spark, data_dir, "lexicon"))
-    landed = spark.readStream.schema(landing.LANDED_SCHEMA).parquet(f"{run}/statuses")
-    topic_jobs.stream_enriched_to_topic(landed, lex, f"{run}/topic", f"{ck}/enrich",
+    topic_jobs.stream_enriched_to_topic(landing.stream_landed(spark, f"{run}/landed"), lex, f"{run}/topic", f"{ck}/enrich",
                                         time_limit=time_limit)
     topic_jobs.archive_stream(topic_jobs.stream_topic_folder(spark, f"{run}/topic"),
                               f"{run}/archive", f"{ck}/archive", time_limit=time_limit)

@@ -27,7 +27,7 @@ def test_collect_to_archive_law(spark, small_dir):
     run = new_run_dir(spark, "test-collect")
     got = pipeline.collect_to_archive(spark, small_dir, run_dir=run)
     lex = Lexicon.from_table(read_table(spark, small_dir, "lexicon"))
-    landed = landing.read_landed(spark, f"{run}/statuses")
+    landed = landing.read_landed(spark, f"{run}/landed")
     assert _same(got.select(*RECORD_FIELDS), records.enrich(landed, lex))
     before = got.count()
     # Restarting the whole chain with no new input adds nothing.

@@ -64,8 +64,8 @@ def test_landing_types_and_quarantine(spark):
     rows = [("f1", i, line) for i, line in enumerate(LINES)]
     spark.createDataFrame(rows, STATUS_JSON_SCHEMA).write.parquet(f"{run}/in")
     lines = spark.readStream.schema(STATUS_JSON_SCHEMA).parquet(f"{run}/in")
-    landing.land_stream(lines, f"{run}/good", f"{run}/bad", f"{run}/ck")
-    good = {r.id_str: r for r in landing.read_landed(spark, f"{run}/good").collect()}
+    landing.land_stream(lines, f"{run}/landed", f"{run}/ck")
+    good = {r.id_str: r for r in landing.read_landed(spark, f"{run}/landed").collect()}
     assert sorted(good) == ["1", "2", "3"]
     assert good["1"].created_at.replace(tzinfo=dt.timezone.utc) == dt.datetime(
         2026, 4, 2, 12, 40, 27, tzinfo=dt.timezone.utc)
@@ -73,10 +73,35 @@ def test_landing_types_and_quarantine(spark):
         2026, 4, 2, 17, 40, 27, 500000, tzinfo=dt.timezone.utc)
     assert good["3"].created_at is None and good["1"].user.followers_count == 3
     assert good["2"].coordinates.coordinates == [-74.0, 4.5]
-    bad = {r.line_no: r.reason for r in spark.read.parquet(f"{run}/bad").collect()}
+    bad = {r.line_no: r.reason for r in landing.read_quarantine(spark, f"{run}/landed").collect()}
     assert bad == {3: "wrong_type", 4: "no_id", 5: "not_object", 6: "not_object",
                    7: "not_object"}
     # A second run over the same landed files reads nothing again.
     landing.land_stream(spark.readStream.schema(STATUS_JSON_SCHEMA).parquet(f"{run}/in"),
-                        f"{run}/good", f"{run}/bad", f"{run}/ck")
-    assert landing.read_landed(spark, f"{run}/good").count() == 3
+                        f"{run}/landed", f"{run}/ck")
+    assert landing.read_landed(spark, f"{run}/landed").count() == 3
+
+
+def test_landing_files_at_any_depth(spark, tmp_path):
+    folder, out = tmp_path / "in coming+", new_run_dir(spark, "test-files")
+    # Made up for the test: whole seconds as times, a carriage return, and a file with odd characters.
+    files = {"2026/04/02/12/a b+c%20.jsonl": ['{"id_str": "1", "created_at": 1775133627}', "", LINES[0]],
+             "top.jsonl": [LINES[3], '{"id_str": "6", "text": "x"}\r', '{"id_str": "7", "created_at": 1.5}']}
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), newline="")
+    landed = landing.land_status_files(spark, str(folder), out).orderBy("id_str", "created_at").collect()
+    first = "2026/04/02/12/a b+c%20.jsonl"
+    assert [(r.file_name, r.id_str) for r in landed] == [(first, "1"), (first, "1"), ("top.jsonl", "6")]
+    assert {r.created_at.replace(tzinfo=dt.timezone.utc).isoformat() for r in landed[:2]} == {
+        "2026-04-02T12:40:27+00:00"}
+    bad = landing.read_quarantine(spark, f"{out}/landed").collect()
+    assert sorted((r.file_name, r.line, r.reason) for r in bad) == [
+        (first, "", "not_object"), ("top.jsonl", LINES[3], "wrong_type"),
+        ("top.jsonl", files["top.jsonl"][2], "wrong_type")]
+    # Only a file added since is landed by the next run, though it looks old.
+    (folder / "late").mkdir()
+    (folder / "late/x.jsonl").write_text(f"{LINES[1]}\n{LINES[1]}\n")
+    os.utime(folder / "late/x.jsonl", (1, 1))
+    assert landing.land_status_files(spark, str(folder), out).count() == 5
+    assert landing.land_status_files(spark, str(folder), out).count() == 5
