@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from chirpflow.functions.payload import (
     STATUS_OK, decode_body, encode_record, parse_record, with_parsed_body)
-from chirpflow.schemas import RECORD_FIELDS
+from chirpflow.schemas import RECORD_FIELDS, RECORD_SCHEMA
 
 DEFAULT_WINDOW = "1 minute"
 DEFAULT_SHARDS = 4
+PERSONAL_FIELDS = ("user_location", "user_description", "longitude", "latitude")
 
 
 def topic_read(df: DataFrame) -> DataFrame:
@@ -58,9 +59,15 @@ def shard_of(message_id: Column, shards: int) -> Column:
 def window_shard_assign(df: DataFrame, window: str = DEFAULT_WINDOW,
                         shards: int = DEFAULT_SHARDS) -> DataFrame:
     """Tag every message with its tumbling publish-time window and its shard."""
+    return tag_decoded(decode_payload(df), window, shards)
+
+
+def tag_decoded(df: DataFrame, window: str = DEFAULT_WINDOW,
+                shards: int = DEFAULT_SHARDS) -> DataFrame:
+    """``window_shard_assign`` for messages that have their decoded body."""
     w = F.window("publish_time", window)
     return df.select(
-        "message_id", "publish_time", decode_body("data").alias("body"),
+        "message_id", "publish_time", "body",
         w.start.alias("window_start"), w.end.alias("window_end"),
         shard_of(F.col("message_id"), shards).alias("shard_id"))
 
@@ -86,6 +93,18 @@ def batches_of(tagged: DataFrame) -> DataFrame:
             x["body"].alias("body"), x["publish_time"].alias("publish_time"))).alias("batch"))
 
 
+def without_personal_details(df: DataFrame) -> DataFrame:
+    """Decoded messages that hold a record, without its author's place and description.
+
+    The body becomes a record in wire order, so that fields it does not know are gone too.
+    """
+    parsed = with_parsed_body(df, data="body", body="body").where(F.col("_p.status") == STATUS_OK)
+    fields = [F.lit(None).cast(f.dataType).alias(f.name) if f.name in PERSONAL_FIELDS
+              else F.col(f"_p.{f.name}").alias(f.name) for f in RECORD_SCHEMA]
+    return parsed.select("message_id", "publish_time", *fields).select(
+        "message_id", "publish_time", encode_record().cast("string").alias("body"))
+
+
 def dedupe_messages(df: DataFrame) -> DataFrame:
     """One row per message_id (redeliveries are identical rows)."""
     return df.dropDuplicates(["message_id"])

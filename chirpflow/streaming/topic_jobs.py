@@ -12,10 +12,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.functions.payload import decode_body
+from chirpflow.functions.payload import STATUS_OK, decode_body, with_parsed_body
 from chirpflow.functions.sentiment import Lexicon
 from chirpflow.operators import filters, records, topic
-from chirpflow.schemas import ENVELOPE_SCHEMA
+from chirpflow.schemas import ENVELOPE_SCHEMA, RECORD_FIELDS
 from chirpflow.session import new_run_dir, path_exists, use_utc
 from chirpflow.sources.tables import FILES_PER_TRIGGER, read_table, stream_table
 from chirpflow.streaming.runner import run_until_caught_up
@@ -79,6 +79,28 @@ def publish_records(spark: SparkSession, data_dir: str, topic_dir: str | None =
     return read_topic_folder(spark, topic_dir)
 
 
+def missing_records(records_df: DataFrame, messages: DataFrame) -> DataFrame:
+    """Records whose status no readable message of a topic holds."""
+    held = topic.parse_payload(messages).where(F.col("status") == STATUS_OK).select("id_tweet")
+    return records_df.join(held, "id_tweet", "left_anti").select(*records_df.columns)
+
+
+def backfill(records_df: DataFrame, topic_dir: str) -> DataFrame:
+    """Publishes the records that a topic lacks; returns the new messages.
+
+    All messages of one status are written to one file, and a file appears as a whole.  So an
+    interrupted run leaves each status published or still missing, and the next run, which
+    looks at the topic again, publishes the rest and repeats nothing.  A stream that owns the
+    topic's folder must not write to it at the same time.
+    """
+    spark = records_df.sparkSession
+    started = spark.range(1).select(F.current_timestamp().alias("t")).first().t
+    missing = missing_records(records_df, read_topic_folder(spark, topic_dir))
+    topic.to_envelopes(missing, F.lit(started)).repartition("message_id").write.mode("append").parquet(
+        topic_dir)
+    return read_topic_folder(spark, topic_dir).where(F.col("publish_time") == F.lit(started))
+
+
 def drain(topic_stream: DataFrame, subscription_dir: str,
           time_limit: float | None = None) -> DataFrame:
     """Consume what the subscription has not yet returned and return it decoded.
@@ -126,11 +148,11 @@ def drain_subscription(spark: SparkSession, data_dir: str, subscription: str = "
                  f"{root}/{subscription}", time_limit)
 
 
-def archive_lines(df: DataFrame, window: str = topic.DEFAULT_WINDOW,
+def archive_lines(decoded: DataFrame, window: str = topic.DEFAULT_WINDOW,
                   shards: int = topic.DEFAULT_SHARDS) -> DataFrame:
-    """'body,publish_time' lines with their folder values (stateless, so a late
-    message is never dropped)."""
-    tagged = topic.window_shard_assign(df, window, shards)
+    """'body,publish_time' lines of decoded messages with their folder values (stateless, so a
+    late message is never dropped)."""
+    tagged = topic.tag_decoded(decoded, window, shards)
     line = F.concat(F.coalesce(F.col("body"), F.lit("")), F.lit(","),
                     F.date_format("publish_time", ARCHIVE_TIME_FORMAT))
     return tagged.select(
@@ -152,11 +174,18 @@ def archive_writers(spark: SparkSession) -> int:
 
 def archive_stream(topic_stream: DataFrame, archive_dir: str, checkpoint_dir: str,
                    window: str = topic.DEFAULT_WINDOW, shards: int = topic.DEFAULT_SHARDS,
-                   time_limit: float | None = None):
+                   time_limit: float | None = None,
+                   transform: Callable[[DataFrame], DataFrame] | None = None):
     """Window archive as a checkpointed stream of text files in
-    window_start=/window_end=/shard_id= folders, one file per folder and batch."""
+    window_start=/window_end=/shard_id= folders, one file per folder and batch.
+
+    ``transform`` maps decoded messages (message_id, publish_time, body) to the same columns and
+    may change, drop or multiply rows.
+    """
     writers = archive_writers(topic_stream.sparkSession)
-    lines = archive_lines(topic_stream, window, shards).repartition(writers, *ARCHIVE_PARTITIONS)
+    decoded = topic.decode_payload(topic_stream).drop("valid")
+    lines = archive_lines(transform(decoded) if transform else decoded, window, shards)
+    lines = lines.repartition(writers, *ARCHIVE_PARTITIONS)
     writer = (lines.writeStream.format("text").outputMode("append")
               .partitionBy(*ARCHIVE_PARTITIONS).option("checkpointLocation", checkpoint_dir))
     return run_until_caught_up(writer, archive_dir, time_limit)
@@ -175,8 +204,8 @@ def archive_topic_windows(spark: SparkSession, data_dir: str, archive_dir: str |
                           transform: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Archive the topic; return every archived line with its folder values.
 
-    The topic is the folder ``input_topic``, or else the topic table.  ``transform`` maps
-    the stream of envelopes to the one to archive, and must keep its columns.
+    The topic is the folder ``input_topic``, or else the topic table; for ``transform`` see
+    ``archive_stream``.
     """
     use_utc(spark)
     run = new_run_dir(spark, "archive")
@@ -184,8 +213,7 @@ def archive_topic_windows(spark: SparkSession, data_dir: str, archive_dir: str |
     checkpoint_dir = checkpoint_dir or f"{run}/_checkpoints/archive"
     source = (stream_topic_folder(spark, input_topic) if input_topic
               else stream_table(spark, data_dir, "topic_messages"))
-    archive_stream(transform(source) if transform else source, archive_dir, checkpoint_dir,
-                   window, shards, time_limit)
+    archive_stream(source, archive_dir, checkpoint_dir, window, shards, time_limit, transform)
     return read_archive(spark, archive_dir).select(
         "window_start", "window_end", "shard_id", F.col("value").alias("line"))
 
@@ -210,6 +238,23 @@ def archive_read_back(spark: SparkSession, data_dir: str, archive_dir: str | Non
     return split_archive_line(read_archive(spark, archive_dir))
 
 
+def archive_transformed_topic(spark: SparkSession, data_dir: str, archive_dir: str | None = None,
+                              checkpoint_dir: str | None = None,
+                              transform: Callable[[DataFrame], DataFrame]
+                              = topic.without_personal_details) -> DataFrame:
+    """Archive the topic after a transform, by default one that removes personal details; read
+    the archive back into records."""
+    use_utc(spark)
+    run = new_run_dir(spark, "transformed-archive")
+    archive_dir = archive_dir or f"{run}/archive"
+    archive_stream(stream_table(spark, data_dir, "topic_messages"), archive_dir,
+                   checkpoint_dir or f"{run}/_checkpoint", transform=transform)
+    lines = split_archive_line(read_archive(spark, archive_dir))
+    return with_parsed_body(lines, data="body", body="body").select(
+        "window_start", "window_end", "shard_id", "publish_time",
+        *[F.col(f"_p.{f}").alias(f) for f in RECORD_FIELDS])
+
+
 def key_value_lines(df: DataFrame) -> DataFrame:
     body = F.coalesce(decode_body("data"), F.lit(""))
     return df.select(F.concat(F.col("message_id"), F.lit(","), body).alias("value"))
