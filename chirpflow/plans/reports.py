@@ -352,7 +352,7 @@ def peak_minutes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return top.select("rank", "window_start", "statuses")
 
 
-def _tracked_keywords(spark: SparkSession, data_dir: str, limit: int = 10_000) -> list[str]:
+def tracked_keywords(spark: SparkSession, data_dir: str, limit: int = 10_000) -> list[str]:
     """Trimmed, case-folded, distinct keywords of the track_words table (size-checked)."""
     kw = (table(spark, data_dir, "track_words")
           .select(F.lower(F.regexp_replace("keyword", F.lit(f"^(?:{UNICODE_SPACE})+|(?:{UNICODE_SPACE})+$"),
@@ -373,13 +373,13 @@ def _keyword_matches(df: DataFrame, keywords: list[str]) -> DataFrame:
 
 
 def keyword_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    kws = _tracked_keywords(spark, data_dir)
+    kws = tracked_keywords(spark, data_dir)
     m = _keyword_matches(statuses(spark, data_dir).select("id_str", "created_at", "text"), kws)
     return m.groupBy("keyword", _day()).agg(F.count_distinct("id_str").alias("statuses"))
 
 
 def keyword_sentiment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    kws = _tracked_keywords(spark, data_dir)
+    kws = tracked_keywords(spark, data_dir)
     s = _scored_deduped(spark, data_dir, ["created_at", "text"])
     m = _keyword_matches(s, kws)
     return m.groupBy("keyword", _day()).agg(
@@ -462,7 +462,7 @@ def hourly_keyword_alerts(spark: SparkSession, data_dir: str, multiple: float =
     """
     s = statuses(spark, data_dir).select("id_str", "created_at", "text")
     hour = F.date_trunc("hour", "created_at")
-    counts = (_keyword_matches(s, _tracked_keywords(spark, data_dir))
+    counts = (_keyword_matches(s, tracked_keywords(spark, data_dir))
               .groupBy("keyword", hour.alias("hour_start"))
               .agg(F.count_distinct("id_str").alias("statuses"))
               .withColumn("_hour", F.unix_seconds("hour_start")))
