@@ -4,6 +4,10 @@ All grades share one weight for each hashed token; a text's score is the sum ove
 its distinct tokens, and the chance that its grade is at least k is the logistic
 function of the score less the k-th threshold (McCullagh, "Regression Models for
 Ordinal Data", 1980).
+
+Weights only speak against a text, so one made of unknown tokens would look perfect.  The
+chances of a text therefore shrink as far as fewer of its tokens are known than is usual for texts
+of the best grade.
 """
 
 from __future__ import annotations
@@ -44,15 +48,25 @@ def features(text: str | None) -> list[int]:
         crc32(b"\n") % BUCKETS] * (len(set(lines)) < len(lines))
 
 
+#: All but this share of the texts of the best grade have as many known tokens as is usual.
+UNUSUAL = 0.01
+
+
 @dataclass
 class GradeModel:
     weights: np.ndarray
     thresholds: np.ndarray
+    #: Buckets that several labelled texts hold, and the usual share of them in a text.
+    known: np.ndarray
+    usual: float
 
     def tails(self, text: str | None) -> np.ndarray:
-        """Chances that the grade is at least 1, 2, ..."""
-        score = self.weights[features(text)].sum()
-        return 1 / (1 + np.exp(self.thresholds - score))
+        """Chances that the grade is at least 1, 2, ...; none for a text without tokens."""
+        found = features(text)
+        if not found:
+            return np.zeros(len(self.thresholds))
+        familiar = min(1.0, self.known[found].mean() / self.usual) if self.usual else 1.0
+        return familiar / (1 + np.exp(self.thresholds - self.weights[found].sum()))
 
 
 def tell_grades(flat: np.ndarray, its_grade: np.ndarray, grades: np.ndarray) -> np.ndarray:
@@ -79,6 +93,9 @@ def fit_weights(rows: list[list[int]], grades: np.ndarray, rounds: int = 300,
     flat = np.concatenate([np.array(r, np.int64) for r in rows]) if rows else np.zeros(0, np.int64)
     owner = np.repeat(np.arange(len(rows)), sizes)
     telling = tell_grades(flat, grades[owner], grades)[flat]
+    known = np.bincount(flat, minlength=BUCKETS) > 1
+    shares = np.bincount(owner, known[flat], len(rows)) / np.maximum(sizes, 1)
+    best = shares[grades == levels]
     used, place = np.unique(flat[telling], return_inverse=True)
     owner = owner[telling]
     # Thresholds start at the logits of the observed shares of grades.
@@ -109,7 +126,7 @@ def fit_weights(rows: list[list[int]], grades: np.ndarray, rounds: int = 300,
         x[:-levels] = np.minimum(x[:-levels], 0)
     weights = np.zeros(BUCKETS, np.float32)
     weights[used] = x[:-levels]
-    return GradeModel(weights, np.sort(x[-levels:]))
+    return GradeModel(weights, np.sort(x[-levels:]), known, float(np.quantile(best, UNUSUAL)) if len(best) else 0.0)
 
 
 def fit_grades(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id",
@@ -132,7 +149,7 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id",
 def grade_documents(docs: DataFrame, model: GradeModel, least: int, text: str = "text",
                     keep=None) -> DataFrame:
     """``docs`` with ``expected_grade`` and ``tail_probability``, the chance that the
-    grade is ``least`` or more.  A null or empty text scores as one without tokens."""
+    grade is ``least`` or more.  A null or empty text has no chance of any grade but 0."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS weights
 
     def start():

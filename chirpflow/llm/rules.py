@@ -23,13 +23,16 @@ from chirpflow.llm.texts import add_columns
 COUNTS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "n_lines long, n_capitals long, n_stop_words long, n_marks long")
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French and Spanish.  Texts in other languages
+#: show theirs by repeating them: short words without marks.
 STOP_WORDS = frozenset(
     """a an and are as at be by for from has he in is it of on that the this to was were will with
     das dem den der des die ein eine ist mit nicht sich sie und von zu
     au avec ce dans des du elle en est et la le les par pas pour que qui sur un une
     con de del el es esta las lo los no para por se su una y""".encode().split())
 
+SHORT_WORD = 4
+
 SPACES = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
@@ -48,10 +51,20 @@ RULES = {
     "much_punctuation": ("bad", "n_marks > 0.5 * n_words"),
     "odd_word_length": ("bad", "word_chars not between 2 * n_words and 14 * n_words"),
     "no_function_words": ("bad", "n_stop_words < 0.02 * n_words"),
-    "function_words": ("good", "n_stop_words > 0.15 * n_words"),
+    "function_words": ("good", "n_stop_words > 0.1 * n_words"),
 }
 
 
+def is_function_word(word: bytes, times: int) -> bool:
+    """Whether a word that a text holds so many times is one, as far as its form tells."""
+    if word in STOP_WORDS:
+        return True
+    if times == 1 or len(word) > 4 * SHORT_WORD:
+        return False
+    letters = word.decode("utf-8", "replace")
+    return len(letters) <= SHORT_WORD and letters.isalpha()
+
+
 def count_text(text: str | None) -> tuple[int, ...]:
     """The counts named in ``COUNTS``; a null text counts as an empty one.
 
@@ -72,7 +85,7 @@ def count_text(text: str | None) -> tuple[int, ...]:
     return (len(words), len(text or "") - (len(data) - len(data.translate(None, SPACES))),
             len(data) - len(data.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated,
             len(lines), len(data) - len(data.translate(None, CAPITALS)),
-            sum(map(STOP_WORDS.__contains__, words)), len(data) - len(data.translate(None, MARKS)))
+            sum(n for w, n in Counter(words).items() if is_function_word(w, n)), len(data) - len(data.translate(None, MARKS)))
 
 
 def count_words_and_lines(docs: DataFrame, text: str = "text", keep=None) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 #: Words in a shingle, and one hash in so many that is kept.
 SHINGLE, ONE_IN = 5, 4
+LIMIT = (1 << 63) // ONE_IN
 SPACES = r"[ \t\n\x0B\f\r]+"
 
 
@@ -24,34 +25,58 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def sketch(text: Column) -> Column:
-    """Ascending distinct shingle hashes below the threshold, and always the smallest.
+def words_of(text: Column) -> Column:
+    return F.filter(F.split(F.coalesce(text, F.lit("")), SPACES), lambda w: w != "")
 
-    Fewer words than a shingle has count as one; null and texts without a word
-    have an empty sketch.
-    """
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), SPACES), lambda w: w != "")
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
 
-    def shingles(h: Column) -> Column:
-        runs = F.transform(F.sequence(F.lit(0), F.size(h) - SHINGLE), lambda i: F.shiftrightunsigned(
+def shingles(text: Column) -> Column:
+    """Hashes of all shingles of a text.
+
+    Fewer words than a shingle has count as one, whose hash is above the threshold, as no longer
+    text has it; null and texts without a word have none.
+    """
+    def runs(h: Column) -> Column:
+        several = F.transform(F.sequence(F.lit(0), F.size(h) - SHINGLE), lambda i: F.shiftrightunsigned(
             F.xxhash64(*[F.get(h, i + k) for k in range(SHINGLE)]), 1))
         whole = F.array(F.shiftrightunsigned(
-            F.aggregate(h, F.lit(0).cast("long"), lambda a, w: F.xxhash64(a, w)), 1))
-        return F.when(F.size(h) >= SHINGLE, runs).when(F.size(h) > 0, whole).otherwise(
+            F.aggregate(h, F.lit(0).cast("long"), lambda a, w: F.xxhash64(a, w)), 1).bitwiseOR(F.lit(1 << 62)))
+        return F.when(F.size(h) >= SHINGLE, several).when(F.size(h) > 0, whole).otherwise(
             F.array().cast("array<bigint>"))
 
-    def lowest(s: Column) -> Column:
-        return let(F.array_min(s), lambda least: F.array_sort(F.array_distinct(
-            F.filter(s, lambda x: (x < (1 << 63) // ONE_IN) | (x == least)))))
+    return let(F.transform(words_of(text), lambda w: F.xxhash64(w)), runs)
+
+
+def sketch(text: Column) -> Column:
+    """Ascending distinct shingle hashes below the threshold, and always the smallest.
+
+    The smallest tells short texts apart; if it lies above the threshold, it says nothing
+    about containment.
+    """
+    return let(shingles(text), lambda s: let(F.array_min(s), lambda least: F.array_sort(F.array_distinct(
+        F.filter(s, lambda x: (x < LIMIT) | (x == least))))))
+
+
+def containment(part: Column, whole: Column, exact: Column) -> Column:
+    """Share of one sketch that lies in another; two empty sketches are alike.
+
+    ``exact`` is used, and computed, only for a short ``part`` without a hash below the threshold.
+    """
+    return let(F.filter(part, lambda x: x < LIMIT), lambda low: F.when(
+        F.size(low) > 0, F.size(F.array_intersect(low, whole)) / F.size(low)).when(
+            F.size(part) > 0, exact).when(F.size(whole) > 0, 0.0).otherwise(1.0))
+
 
-    return let(let(hashes, shingles), lowest)
+def text_containment(part: Column, whole: Column) -> Column:
+    """Share of the distinct shingles of a text that another text has; a text with fewer words
+    than a shingle lies in the other as a whole or not at all."""
+    def line(text: Column) -> Column:
+        return F.concat(F.lit(" "), F.array_join(words_of(text), " "), F.lit(" "))
 
+    def share(own: Column) -> Column:
+        return F.size(F.array_intersect(own, shingles(whole))) / F.size(own)
 
-def containment(part: Column, whole: Column) -> Column:
-    """Share of one sketch that lies in another; two empty sketches are alike."""
-    return F.when(F.size(part) > 0, F.size(F.array_intersect(part, whole)) / F.size(part)) \
-        .when(F.size(whole) > 0, 0.0).otherwise(1.0)
+    return F.when(F.size(words_of(part)) < SHINGLE, F.contains(line(whole), line(part)).cast("double")).otherwise(
+        let(F.array_distinct(shingles(part)), share))
 
 
 def as_text(hashes: Column) -> Column:
@@ -118,5 +143,7 @@ def compare_edits(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
             .withColumn("edited_sketch", sketch(F.col("edited_text")))
             .select(id_column, F.length("text").cast("long").alias("n_chars"), "edited_text",
                     "sketch", "edited_sketch",
-                    containment(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-                    containment(F.col("sketch"), F.col("next_sketch")).alias("near_next")))
+                    containment(F.col("sketch"), F.col("edited_sketch"), text_containment(
+                        F.col("text"), F.col("edited_text"))).alias("near_edited"),
+                    containment(F.col("sketch"), F.col("next_sketch"), text_containment(
+                        F.col("text"), F.coalesce("next_text", F.lit("")))).alias("near_next")))

@@ -135,3 +135,16 @@ def test_sketch_measures_containment(spark):
     got = sketches.compare_edits(spark.createDataFrame(pair, "doc_id long, text string"))
     near = {r["doc_id"]: r["near_next"] for r in got.collect()}
     assert near[1] == 1.0 and abs(near[2] - 0.1) < 0.04
+
+
+def test_short_texts_lie_in_longer_ones(spark):
+    # Made up for the test: texts of 2 to 8 words, each followed by one that holds it, or by none.
+    draw = random.Random(4)
+    words = [[f"w{draw.randrange(10**6)}" for _ in range(60)] for _ in range(120)]
+    rows = []
+    for i, long in enumerate(words):
+        part = long[20:20 + 2 + i % 7]
+        rows += [(2 * i, "  ".join(part)), (2 * i + 1, " ".join(long if i % 3 else reversed(long)))]
+    got = {r.doc_id: r for r in sketches.compare_edits(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[2 * i].near_next for i in range(120)] == [float(i % 3 > 0) for i in range(120)]

@@ -191,7 +191,10 @@ def test_grades_hold_on_unseen_texts(spark, odd_docs, no_docs):
     unseen = grades.grade_documents(docs.where("doc_id >= 800"), model, 2)
     right = unseen.selectExpr("avg(cast((tail_probability >= 0.5) = (grade = 2) as int))").first()[0]
     assert right > 0.95
-    assert grades.grade_documents(odd_docs, model, 2).count() == odd_docs.count()
+    graded = grades.grade_documents(odd_docs, model, 2).collect()
+    assert len(graded) == odd_docs.count()
+    # Texts without tokens, or with unknown ones only, are not taken for perfect ones.
+    assert max(r.tail_probability for r in graded if not (r.text or "").strip() or "word" in r.text) == 0
     blank = grades.fit_grades(no_docs, docs.where("false"))
     assert grades.grade_documents(odd_docs, blank, 1).count() == odd_docs.count()
 
@@ -244,3 +247,17 @@ def test_wrapped_notices_of_a_table(spark):
     docs = spark.createDataFrame([(1, textwrap.fill(GRANTS["MIT"], 70))], "doc_id long, text string")
     [hit] = licences.scan_licences(docs).first()["licences"]
     assert (hit["paragraph"], hit["family"]) == (0, "MIT")
+
+
+def test_other_languages_show_their_function_words():
+    # Made up for the test: clean texts in languages without a list of function words.
+    russian = ("Вчера мы вернулись домой поздно, и на кухне ещё горел свет. Бабушка ждала нас с чаем и "
+               "пирогом, а дедушка сидел у окна и читал газету. Мы сели за стол и долго говорили о том, как "
+               "прошла неделя.")
+    turkish = ("Dün eve geç döndük ve mutfakta ışık yanıyordu. Annem bizi çay ve börekle bekliyordu, babam da "
+               "bir köşede gazete okuyordu. Bir süre sustuk ve yağmuru dinledik, sonra da eski bir şarkı açtık.")
+    for text in (russian, turkish):
+        n_words, *_, n_function_words, _ = rules.count_text(text)
+        assert n_function_words > 0.1 * n_words
+    junk = " ".join(f"x{i}&&" for i in range(60)) + " ab ?? ?? 12 12"
+    assert rules.count_text(junk)[-2] == 0
