@@ -12,8 +12,10 @@ weights) is the encoding.
 
 from __future__ import annotations
 
+import re
 from math import inf
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from chirpflow.llm.texts import add_columns
@@ -24,6 +26,8 @@ PIECE, BYTES = 1.0, 1e6
 #: Segments and pairs that a Python worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
+WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
+
 _compiled: dict[str, Transducer] = {}
 
 
@@ -64,7 +68,9 @@ class Transducer:
         self.arcs.make_automaton()
         #: No piece holds two characters side by side but these: texts fall apart elsewhere.
         self.joined = {p[i:i + 2] for p in self.ids for i in range(len(p) - 1)}
-        self.segments: dict[str, tuple[int, ...]] = {}
+        #: Ids of words with a space before them, and of parts that no piece joins to others.
+        self.words: dict[str, bytes] = {}
+        self.segments: dict[str, bytes] = {}
         self.follows: dict[tuple[str, str], bool] = {}
 
     def as_bytes(self, letter: str) -> tuple[int, ...]:
@@ -72,13 +78,16 @@ class Transducer:
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by the model's merges: best score first, then leftmost."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = max(range(len(parts) - 1),
-                       key=lambda i: (self.scores.get(parts[i] + parts[i + 1], -inf), -i))
-            if parts[best] + parts[best + 1] not in self.scores:
-                break
-            parts[best:best + 2] = [parts[best] + parts[best + 1]]
+        parts, score = list(text), self.scores.get
+        scores = [score(a + b, -inf) for a, b in zip(parts, parts[1:], strict=False)]
+        while scores and (best := max(scores)) > -inf:
+            i = scores.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            if i:
+                scores[i - 1] = score(parts[i - 1] + parts[i], -inf)
+            if i < len(scores):
+                scores[i] = score(parts[i] + parts[i + 1], -inf)
         return parts
 
     def may_follow(self, left: str, right: str) -> bool:
@@ -111,39 +120,44 @@ class Transducer:
             at -= len(pieces[at])
         return tuple(i for p in reversed(path) for i in self.emits[p])
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text; a null or empty one has none."""
         if not text:
-            return []
-        out: list[int] = []
-        words = (SPACE + text.replace(" ", SPACE)).split(SPACE)
-        # Pieces hold the space mark at their start only: a word starts at the
-        # spaces before it.
-        spaces = 0
-        for k, word in enumerate(words):
-            spaces += k > 0
-            if word or k == len(words) - 1:
-                segment = SPACE * spaces + word
-                ids = self.segments.get(segment)
-                out += self.remember(segment) if ids is None else ids
-                spaces = 0
-        return out
-
-    def remember(self, segment: str) -> tuple[int, ...]:
-        if len(self.segments) + len(self.follows) > REMEMBERED:
+            return np.zeros(0, np.int32)
+        if len(self.words) + len(self.segments) + len(self.follows) > REMEMBERED:
+            self.words.clear()
             self.segments.clear()
             self.follows.clear()
+        words = text.split(" ")
+        if "" in words or SPACE in text:
+            # Pieces hold the space mark at their start only: a word starts at the spaces before it.
+            words = WORD.findall(SPACE + text.replace(" ", SPACE))
+            found = [self.ids_of(w) for w in words]
+        else:
+            found = list(map(self.words.get, words))
+            if None in found:
+                found = [self.learn(w) if ids is None else ids for w, ids in zip(words, found, strict=True)]
+        return np.frombuffer(b"".join(found), np.int32)
+
+    def learn(self, word: str) -> bytes:
+        """Ids of a word with one space before it."""
+        ids = self.ids_of(SPACE + word)
+        if len(word) < 64:
+            self.words[word] = ids
+        return ids
+
+    def ids_of(self, segment: str) -> bytes:
+        """Ids of characters between two places where no piece joins them."""
         cuts = [0, *(i for i in range(1, len(segment)) if segment[i - 1:i + 1] not in self.joined),
                 len(segment)]
-        ids: list[int] = []
+        ids = []
         for a, b in zip(cuts, cuts[1:], strict=False):
             part = segment[a:b]
-            if part not in self.segments:
-                self.segments[part] = self.shortest_path(part) if part else ()
-            ids += self.segments[part]
-        if len(segment) < 64:
-            self.segments[segment] = tuple(ids)
-        return tuple(ids)
+            known = self.segments.get(part)
+            if known is None:
+                known = self.segments[part] = np.array(self.shortest_path(part), np.int32).tobytes()
+            ids.append(known)
+        return b"".join(ids)
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; bytes that are not UTF-8 become replacement characters."""

@@ -31,6 +31,15 @@ def values_of(column: pa.Array) -> list:
         [0, *ends], ends, column.is_valid().to_pylist(), strict=False)]
 
 
+def column_of(values: Sequence, kind: pa.DataType) -> pa.Array:
+    """A column of Python values; lists given as NumPy arrays are copied as a whole."""
+    if not (pa.types.is_list(kind) and all(isinstance(v, np.ndarray) for v in values)):
+        return pa.array(values, kind)
+    ends = np.cumsum([0, *map(len, values)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(values)).cast(
+        kind.value_type)).cast(kind)
+
+
 def add_columns(docs: DataFrame, column: str, fields: str,
                 start: Callable[[], Callable[[list], Iterable[tuple]]],
                 keep: Sequence[str] | None = None, rows: int = ROWS_AT_ONCE) -> DataFrame:
@@ -59,6 +68,6 @@ def add_columns(docs: DataFrame, column: str, fields: str,
                 made = zip(*compute(values_of(part.column(at))), strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(i) for i in kept]
-                    + [pa.array(c, type=t) for c, t in zip(made, types, strict=True)], names=names)
+                    + [column_of(c, t) for c, t in zip(made, types, strict=True)], names=names)
 
     return docs.mapInArrow(run, schema)

@@ -39,7 +39,7 @@ def test_transducer_equals_sentencepiece(tokenizers_dir):
     ours = pieces.transducer(path)
     for text in hard_texts(3000, 2):
         ids = library.encode(text)
-        assert ours.encode(text) == ids
+        assert ours.encode(text).tolist() == ids
         assert ours.decode(ids) == library.decode(ids)
 
 
