@@ -71,7 +71,7 @@ class Lexicon:
         if n > limit:
             raise ValueError(
                 f"lexicon has {n} tokens, above the inline limit of {limit}; "
-                "score it with score_sentiment_join instead")
+                "score with operators.scoring.score_by_join instead")
         rows = norm.orderBy("token").collect()
         return cls(tuple((r.token, r.kind, float(r.polarity), float(r.subjectivity),
                           float(r.intensity)) for r in rows))

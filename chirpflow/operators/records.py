@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.functions.sentiment import Lexicon
 from chirpflow.functions.text import clean_text, strip_non_ascii
+from chirpflow.operators.scoring import score_by_join
 from chirpflow.operators.filters import (
     DEFAULT_KEYWORDS, DEFAULT_LANGUAGES, filter_language, filter_track,
     point_latitude, point_longitude)
@@ -45,8 +46,14 @@ def extract_geo(df: DataFrame) -> DataFrame:
                      point_latitude().alias("latitude"))
 
 
-def add_scores(df: DataFrame, lexicon: Lexicon, cleaned_col: str = "cleaned_tweet") -> DataFrame:
-    """Add polarity and subjectivity of an already cleaned text column."""
+def add_scores(df: DataFrame, lexicon: Lexicon | DataFrame,
+               cleaned_col: str = "cleaned_tweet") -> DataFrame:
+    """Add polarity and subjectivity of an already cleaned text column.
+
+    A lexicon given as a table may have any size, but is joined, which streams can't do.
+    """
+    if isinstance(lexicon, DataFrame):
+        return score_by_join(df, lexicon, cleaned_col)
     scored = df.withColumn("_scores", lexicon.scores(F.col(cleaned_col)))
     return (scored.withColumn("polarity", F.col("_scores.polarity"))
             .withColumn("subjectivity", F.col("_scores.subjectivity")).drop("_scores"))
