@@ -23,8 +23,8 @@ from chirpflow.llm.texts import add_columns
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 #: Weight of an arc for a piece, and of one for a character's bytes.
 PIECE, BYTES = 1.0, 1e6
-#: Segments and pairs that a Python worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Words, their parts and pairs that a Python worker remembers before it starts afresh.
+REMEMBERED = 1_500_000
 
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
