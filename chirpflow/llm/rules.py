@@ -23,6 +23,8 @@ from chirpflow.llm.texts import add_columns
 COUNTS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "n_lines long, n_capitals long, n_stop_words long, n_marks long")
 
+NEW_COLUMNS = ("quality_probability", "base_failed", "kept")
+
 #: Frequent function words of English, German, French and Spanish.  Texts in other languages
 #: show theirs by repeating them: short words without marks.
 STOP_WORDS = frozenset(
@@ -133,9 +135,10 @@ def judge_quality(docs: DataFrame, text: str = "text", keep=None) -> DataFrame:
     of its words in repeated windows, and is then not kept whatever the votes;
     so are null and empty texts.  Repeated rows are judged alike.  All rows are
     returned.  Texts are counted twice, once to learn the weights, instead of
-    writing them anywhere.
+    writing them anywhere.  Columns of ``docs`` with the names of new ones are replaced.
     """
-    counted = count_words_and_lines(docs, text, keep).withColumn("votes", votes_of_rules())
+    docs = docs.drop(*[c for c in docs.columns if c.lower() in NEW_COLUMNS])
+    counted = count_words_and_lines(docs, text, keep).withColumn("_rule_votes", votes_of_rules())
     # At most 2 ** len(RULES) rows, whatever the corpus.
     seen = (count_words_and_lines(docs.select(text), text, [])
             .groupBy(votes_of_rules().alias("votes")).count().orderBy("votes").collect())
@@ -148,8 +151,8 @@ def judge_quality(docs: DataFrame, text: str = "text", keep=None) -> DataFrame:
     spark = docs.sparkSession
     table = spark.createDataFrame(
         [(int(v), float(g)) for v, g in zip(votes, good, strict=True)],
-        "votes int, quality_probability double")
+        "_rule_votes int, quality_probability double")
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
-    return (counted.join(F.broadcast(table), "votes", "left").drop("votes")
+    return (counted.join(F.broadcast(table), "_rule_votes", "left").drop("_rule_votes")
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality_probability") >= 0.5)))
