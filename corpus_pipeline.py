@@ -14,9 +14,20 @@ from chirpflow.llm import grades, jobs, packing, repeats, rules, simhash
 from chirpflow.session import new_run_dir
 
 
+def with_packed_columns(docs: DataFrame) -> tuple[DataFrame, list]:
+    """``docs`` as ``text`` and all else in ``doc``, and how to select its columns again.
+
+    So an operator's results can't replace columns of the same name.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    columns = [F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
+    return docs.select("text", F.struct(*others).alias("doc")), columns
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the weighed quality rules reject."""
-    return rules.judge_quality(docs).where("kept").select(*docs.columns)
+    packed, columns = with_packed_columns(docs)
+    return rules.judge_quality(packed).where("kept").select(*columns)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,8 +36,9 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
     The classifier learns from the labelled documents of the whole table.
     """
     model = grades.fit_grades(jobs.documents(spark, sf_dir), jobs.graded_labels(spark, sf_dir))
-    return grades.grade_documents(docs, model, least=2).where(
-        "tail_probability >= 0.5").select(*docs.columns)
+    packed, columns = with_packed_columns(docs)
+    return grades.grade_documents(packed, model, least=2).where(
+        "tail_probability >= 0.5").select(*columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
