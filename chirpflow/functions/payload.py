@@ -64,14 +64,17 @@ def with_parsed_body(df, data: str = "data", body: str | None = None):
 
     Each step is its own column because later steps refer to it many times;
     a column is computed once where a repeated expression would be
-    recomputed at every reference.
+    recomputed at every reference.  The record comes from a generator because a
+    filter on it would otherwise move below these steps and parse the text again
+    for each reference.
     """
     if body is None:
         df = df.withColumn("_body", decode_body(data))
         body = "_body"
     df = df.withColumn("_v", J.parse_variant(F.col(body)))
     df = df.withColumn("_status", parse_status(F.col(body), F.col(data), F.col("_v")))
-    return df.withColumn("_p", parse_record(F.col(body), F.col("_status"), F.col("_v")))
+    record = parse_record(F.col(body), F.col("_status"), F.col("_v"))
+    return df.select("*", F.explode(F.array(record)).alias("_p"))
 
 
 # Characters a lenient base64 reader keeps; everything else is dropped first.

@@ -94,3 +94,14 @@ def test_batch_order_nulls_first(spark):
     df = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
     b = topic.window_shard_batches(df, shards=1).first().batch
     assert [x.body for x in b] == ["y", None, "a", "z"]
+
+
+def test_a_filter_on_parsed_records_does_not_parse_again(spark):
+    parsed = topic.parse_payload(_envelopes(spark, ['{"id_tweet": "1"}', "no record"]))
+    kept = parsed.where("status = 'ok'").select("id_tweet")
+    assert [r.id_tweet for r in kept.collect()] == ["1"]
+    before, after = (df._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson")
+                     for df in (parsed, kept))
+    assert 0 < after <= before
+    size = len(kept._jdf.queryExecution().optimizedPlan().toString())
+    assert size < 1.5 * len(parsed._jdf.queryExecution().optimizedPlan().toString())
