@@ -3,7 +3,7 @@
 import datetime as dt
 
 import pytest
-from helpers import status, statuses_df
+from helpers import lexicon_df, status, statuses_df
 from pyspark.sql import functions as F
 
 from chirpflow.functions.json_checks import parse_variant
@@ -107,3 +107,15 @@ def test_keyword_alerts_need_more_than_the_mean_of_the_day_before(spark, tmp_pat
     got = reports.hourly_keyword_alerts(spark, str(tmp_path)).collect()
     got = [(r["keyword"], r["statuses"], r["trailing_mean"]) for r in got]
     assert sorted(got, reverse=True) == [("quake", 7, 2.0), ("quake", 6, (18 * 2 + 7) / 24)]
+
+
+def test_unknown_words_need_no_set_of_ids(spark):
+    folder = new_run_dir(spark, "unknown-words-test")
+    statuses_df(spark, [status("1", "zorp zorp blim"), status("2", "zorp")]).write.parquet(
+        f"{folder}/statuses.parquet")
+    lexicon_df(spark).write.parquet(f"{folder}/lexicon.parquet")
+    top = reports.unknown_words_top(spark, folder)
+    assert [tuple(r) for r in top.collect()] == [(1, "zorp", 3, 2), (2, "blim", 1, 1)]
+    # Distinct counts would group by word and id.
+    assert "distinct" not in top._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert top._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [word") == 1
