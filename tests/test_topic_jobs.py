@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from pathlib import Path
 
 from helpers import lexicon_df, status, statuses_df
 
@@ -73,6 +74,30 @@ def test_transform_may_drop_and_multiply(spark):
     assert sorted((r.shard_id, r.body) for r in lines) == [(1, "x"), (1, "y"), (3, "x"), (3, "y")]
 
 
+def test_archive_has_one_plain_file_for_each_folder_and_batch(spark):
+    run = new_run_dir(spark, "test-archive-files")
+    archive = Path(f"{run}/archive".removeprefix("file:"))
+    # Made up for the test: an id without a shard, and a body with line feeds.
+    first = [("1", b"a"), ("5", b"b\nc\n"), ("x", None)]
+    checkpoint = f"{run}/checkpoint"
+    for number, batch in (("0", first), ("1", [("9", b"d")])):
+        spark.createDataFrame([(i, T0, data) for i, data in batch], ENVELOPE_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(f"{run}/topic")
+        topic_jobs.archive_stream(topic_jobs.stream_topic_folder(spark, f"{run}/topic"), str(archive), checkpoint)
+        # As if the run had failed before it could note the end of its batch.
+        for note in Path(f"{checkpoint}/commits".removeprefix("file:")).iterdir():
+            if number in note.name:
+                note.unlink()
+        topic_jobs.archive_stream(topic_jobs.stream_topic_folder(spark, f"{run}/topic"), str(archive), checkpoint)
+    window = "window_start=202604011000/window_end=202604011001"
+    assert {str(f.relative_to(archive)) for f in archive.rglob("*") if f.is_file()} == {
+        f"{window}/shard_id=1/batch-0.txt", f"{window}/shard_id=1/batch-1.txt",
+        f"{window}/shard_id=__HIVE_DEFAULT_PARTITION__/batch-0.txt"}
+    lines = topic_jobs.split_archive_line(topic_jobs.read_archive(spark, str(archive))).collect()
+    assert sorted((str(r.shard_id), r.body) for r in lines) == [
+        ("1", "a"), ("1", "b c "), ("1", "d"), ("None", "")]
+
+
 def test_key_value_lines_split_at_the_first_comma(spark, odd_dir):
     rows = topic_jobs.archive_topic_key_value(spark, odd_dir).collect()
     messages = spark.read.parquet(f"{odd_dir}/topic_messages.parquet").collect()
