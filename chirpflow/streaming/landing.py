@@ -16,8 +16,12 @@ from chirpflow.schemas import STATUS_SCHEMA
 from chirpflow.session import new_run_dir, qualified_path, use_utc
 from chirpflow.sources.tables import FILES_PER_TRIGGER, read_table, stream_table
 from chirpflow.streaming.runner import run_until_caught_up
+from chirpflow.streaming.text_files import few_listing_tasks
 from pyspark.sql import types as T
 
+#: Line files are small, and each micro-batch takes a second or more whatever it holds.
+LINE_FILES_PER_TRIGGER = 10_000
+
 LANDED_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
     + [f for f in STATUS_SCHEMA.fields if f.name != "collected_at"])
@@ -49,7 +53,8 @@ def land_stream(lines_stream: DataFrame, output_dir: str, checkpoint_dir: str,
     """Lands lines; with ``epoch_times``, a time may also be a whole number of seconds."""
     writer = (routed_lines(lines_stream, epoch_times).writeStream.format("parquet")
               .outputMode("append").partitionBy("route").option("checkpointLocation", checkpoint_dir))
-    run_until_caught_up(writer, output_dir, time_limit)
+    with few_listing_tasks(lines_stream.sparkSession):
+        run_until_caught_up(writer, output_dir, time_limit)
 
 
 def read_landed(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -79,7 +84,7 @@ def stream_line_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = (spark.readStream.format("text").option("recursiveFileLookup", "true")
              .option("lineSep", "\n").option("maxFileAge", "36500d")
-             .option("maxFilesPerTrigger", str(FILES_PER_TRIGGER)).load(folder))
+             .option("maxFilesPerTrigger", str(LINE_FILES_PER_TRIGGER)).load(folder))
     # Paths come as URLs, in which only a plus sign stands for itself and must be kept.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     root = qualified_path(spark, folder)

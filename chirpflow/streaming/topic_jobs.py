@@ -7,9 +7,8 @@ commit log, so batch appends go to folders no stream writes.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
-from itertools import groupby
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +17,16 @@ from chirpflow.functions.payload import STATUS_OK, decode_body, with_parsed_body
 from chirpflow.functions.sentiment import Lexicon
 from chirpflow.operators import filters, records, topic
 from chirpflow.schemas import ENVELOPE_SCHEMA, RECORD_FIELDS
-from chirpflow.session import new_run_dir, path_exists, qualified_path, use_utc
+from chirpflow.session import new_run_dir, path_exists, use_utc
 from chirpflow.sources.tables import FILES_PER_TRIGGER, read_table, stream_table
 from chirpflow.streaming.runner import run_until_caught_up
+from chirpflow.streaming.text_files import few_listing_tasks, mounted_path, write_text_files
 
 ARCHIVE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 FOLDER_TIME_FORMAT = "yyyyMMddHHmm"
 ARCHIVE_PARTITIONS = ["window_start", "window_end", "shard_id"]
 #: How readers of partitioned folders expect a missing value.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 ARCHIVED_FILE = "/" + "/".join(f"{c}=([^/]*)" for c in ARCHIVE_PARTITIONS) + "/[^/]*$"
 
 
@@ -178,25 +177,11 @@ def archive_writers(spark: SparkSession) -> int:
 
 
 def write_archive_folders(lines: DataFrame, archive_dir: str, name: str) -> None:
-    """Write ``lines`` to text files called ``name``, one in each of their folders.
-
-    ``archive_dir`` is a path that every executor has mounted.  Tasks write the files themselves,
-    as Hadoop starts a process for each new local folder and file to set its permissions.  A file
-    appears as a whole and replaces one of the same name, so a repeated write adds nothing.
-    """
-    folder = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(NO_VALUE)))
-                                for c in ARCHIVE_PARTITIONS])
-
-    def write(rows) -> None:
-        for place, group in groupby(rows, key=lambda row: row.folder):
-            os.makedirs(f"{archive_dir}/{place}", exist_ok=True)
-            # Attempts of one task may run at the same time.
-            part = f"{archive_dir}/{place}/.{name}-{os.urandom(8).hex()}"
-            with open(part, "w", encoding="utf-8", newline="") as file:
-                file.writelines(f"{row.value}\n" for row in group)
-            os.replace(part, f"{archive_dir}/{place}/{name}")
-
-    lines.select(folder.alias("folder"), "value").sortWithinPartitions("folder").foreachPartition(write)
+    """Write ``lines`` to text files called ``name``, one in each of their folders."""
+    folders = [F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(NO_VALUE)))
+               for c in ARCHIVE_PARTITIONS]
+    file = F.concat_ws("/", *folders, F.lit(name)).alias("file")
+    write_text_files(lines.select(file, "value").sortWithinPartitions("file"), archive_dir)
 
 
 def archive_stream(topic_stream: DataFrame, archive_dir: str, checkpoint_dir: str,
@@ -215,13 +200,12 @@ def archive_stream(topic_stream: DataFrame, archive_dir: str, checkpoint_dir: st
     decoded = topic.decode_payload(topic_stream).drop("valid")
     lines = archive_lines(transform(decoded) if transform else decoded, window, shards)
     lines = lines.repartition(writers, *ARCHIVE_PARTITIONS)
-    place = qualified_path(spark, archive_dir)
+    mounted = mounted_path(spark, archive_dir)
     # Readers of a folder with a sink's log see only the files in that log.
-    if place.startswith("file:") and not path_exists(spark, f"{archive_dir}/_spark_metadata"):
-        local = place.removeprefix("file:")
-        os.makedirs(local, exist_ok=True)
+    if mounted and not path_exists(spark, f"{archive_dir}/_spark_metadata"):
+        Path(mounted).mkdir(parents=True, exist_ok=True)
         writer = lines.writeStream.foreachBatch(
-            lambda batch, number: write_archive_folders(batch, local, f"batch-{number}.txt"))
+            lambda batch, number: write_archive_folders(batch, mounted, f"batch-{number}.txt"))
         return run_until_caught_up(writer.option("checkpointLocation", checkpoint_dir), None, time_limit)
     writer = (lines.writeStream.format("text").outputMode("append")
               .partitionBy(*ARCHIVE_PARTITIONS).option("checkpointLocation", checkpoint_dir))
@@ -231,17 +215,12 @@ def archive_stream(topic_stream: DataFrame, archive_dir: str, checkpoint_dir: st
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Archived lines with their folder values, taken from each file's path.
 
-    An archive has very many small folders.  Left to find the values, Spark takes a time that
-    grows with the square of their number, and it lists nearly each in a task of its own, where
-    a few tasks for each core are enough.
+    Left to find the values itself, Spark takes a time that grows with the square of the number
+    of folders.
     """
-    before = spark.conf.get(LISTING_TASKS)
-    spark.conf.set(LISTING_TASKS, str(min(int(before), 4 * archive_writers(spark))))
-    try:
+    with few_listing_tasks(spark):
         lines = spark.read.schema("value string").option("recursiveFileLookup", "true").text(
             archive_dir, lineSep="\n")
-    finally:
-        spark.conf.set(LISTING_TASKS, before)
     start, end, shard = (F.nullif(F.regexp_extract("_metadata.file_path", ARCHIVED_FILE, i + 1), F.lit(NO_VALUE))
                          for i in range(len(ARCHIVE_PARTITIONS)))
     return lines.select("value", start.alias("window_start"), end.alias("window_end"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.schemas import ENVELOPE_SCHEMA, STATUS_JSON_SCHEMA
 from chirpflow.session import new_run_dir
-from chirpflow.streaming import landing, topic_jobs
+from chirpflow.streaming import landing, text_files, topic_jobs
 
 T0 = dt.datetime(2026, 4, 1, 10, 0, tzinfo=dt.timezone.utc)
 
@@ -105,3 +105,21 @@ def test_landing_files_at_any_depth(spark, tmp_path):
     os.utime(folder / "late/x.jsonl", (1, 1))
     assert landing.land_status_files(spark, str(folder), out).count() == 5
     assert landing.land_status_files(spark, str(folder), out).count() == 5
+
+
+def test_text_files_are_whole_and_listed_by_few_tasks(spark, tmp_path):
+    names = [f"{i % 50}/{i}.txt" for i in range(400)]
+    lines = spark.createDataFrame([(n, line) for n in names for line in ("a", "b")], "file string, value string")
+    for _ in range(2):
+        text_files.write_text_files(lines.repartition(3, "file").sortWithinPartitions("file", "value"), str(tmp_path))
+    assert {str(f.relative_to(tmp_path)) for f in tmp_path.rglob("*") if f.is_file()} == set(names)
+    assert (tmp_path / names[0]).read_text() == "a\nb\n"
+    before = spark.conf.get(text_files.LISTING_TASKS)
+    spark.sparkContext.setJobGroup("listing", "")
+    with text_files.few_listing_tasks(spark):
+        spark.read.option("recursiveFileLookup", "true").text(str(tmp_path))
+    assert spark.conf.get(text_files.LISTING_TASKS) == before
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(s).numTasks for s in stages) <= 8 * spark.sparkContext.defaultParallelism
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
