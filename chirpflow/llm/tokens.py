@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words whose ids a Python worker remembers before it starts afresh; about
 #: 200 bytes each.
 REMEMBERED_WORDS = 900_000
 #: ASCII punctuation that may end a word.
-TAIL = b".,!?;:"
+TAIL = ".,!?;:"
 
 _loaded: dict[str, tuple] = {}
 
@@ -53,26 +56,35 @@ def word_encoder(path: str) -> Callable[[list[str | None]], list[bytes]]:
         data, cuts = ids.tobytes(), (cuts * 4).tolist()
         known.update((w, data[a:b]) for w, a, b in zip(words, [0, *cuts], cuts, strict=False))
 
-    def parts(word: bytes) -> tuple[bytes, bytes]:
-        """A word as remembered, and the punctuation after its last letter."""
-        stem = word.rstrip(TAIL)
-        tail = word[len(stem):]
-        if tail and not stem[-1:].isalpha():
-            return word, b""
-        return (stem.lower() if stem.isalpha() else stem), tail
+    def ids_of(words: pa.Array) -> pa.Array:
+        """Ids of ``words``, in the same order."""
+        words = words.cast(pa.large_binary()).to_pylist()
+        ids = list(map(known.get, words))
+        new = [w for w, i in zip(words, ids, strict=True) if i is None]
+        if new:
+            letters = [w for w in new if w.isalpha() or w.decode().isalpha()]
+            together(letters)
+            alone(list(set(new).difference(letters)))
+            ids = [known[w] if i is None else i for w, i in zip(words, ids, strict=True)]
+        return pa.array(ids, pa.large_binary())
 
     def encode(texts: list[str | None]) -> list[bytes]:
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        split = [(t or "").encode().split() for t in texts]
-        words = set().union(*split)
-        ids = {w: known[w] for w in words if w in known}
-        cut = [(w, *parts(w)) for w in words.difference(ids)]
-        new = {p for _, *both in cut for p in both}.difference(known)
-        letters = [w for w in new if w.isalpha() or w.decode().isalpha()]
-        together(letters)
-        alone(list(new.difference(letters)))
-        ids.update((w, known[stem] + known[tail]) for w, stem, tail in cut)
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
+        split = pc.ascii_split_whitespace(pa.array([t or "" for t in texts], pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        # The punctuation after a word's last letter is remembered apart from the word.
+        each = words.dictionary
+        ended = pc.match_substring_regex(each, f"[A-Za-z][{TAIL}]+$")
+        stems = pc.if_else(ended, pc.ascii_rtrim(each, TAIL), each)
+        stems = pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(stems), stems).dictionary_encode()
+        tails = pc.if_else(ended, pc.replace_substring_regex(each, "^.*[A-Za-z]", ""), "").dictionary_encode()
+        both = [ids_of(part.dictionary).take(part.indices) for part in (stems, tails)]
+        ids = pc.binary_join_element_wise(*both, pa.scalar(b"", pa.large_binary())).take(words.indices)
+        # All ids lie in one buffer, in the order of the texts.
+        _, places, data = ids.buffers()
+        cuts = np.frombuffer(places, "<i8")[split.offsets].tolist()
+        data = memoryview(data or b"")
+        return [bytes(data[a:b]) for a, b in pairwise(cuts)]
 
     return encode

@@ -31,6 +31,19 @@ def test_word_encoder_equals_the_tokenizer(tokenizers_dir):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_word_encoder_keeps_texts_apart(tokenizers_dir):
+    from tokenizers import Tokenizer
+
+    path = tokenizers_dir("word_bpe_49k.json")
+    # Made up for the test: only the lower-case form is a special token.
+    texts = [None, "Stop! stop.", "", " <|ENDOFTEXT|>. <|endoftext|>", "12. a.b; Éa, é,\n", "\t"]
+    plain = Tokenizer.from_file(path)
+    expected = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    encode = word_encoder(path)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(texts)] == expected
+    assert encode([]) == [] and encode([None, " "]) == [b"", b""]
+
+
 def test_transducer_equals_sentencepiece(tokenizers_dir):
     import sentencepiece
 
