@@ -20,7 +20,7 @@ from chirpflow.schemas import ENVELOPE_SCHEMA, RECORD_FIELDS
 from chirpflow.session import new_run_dir, path_exists, use_utc
 from chirpflow.sources.tables import FILES_PER_TRIGGER, read_table, stream_table
 from chirpflow.streaming.runner import run_until_caught_up
-from chirpflow.streaming.text_files import few_listing_tasks, mounted_path, write_text_files
+from chirpflow.streaming.text_files import few_listing_tasks, mounted_path, read_text_files, write_text_files
 
 ARCHIVE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 FOLDER_TIME_FORMAT = "yyyyMMddHHmm"
@@ -218,10 +218,14 @@ def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     Left to find the values itself, Spark takes a time that grows with the square of the number
     of folders.
     """
-    with few_listing_tasks(spark):
-        lines = spark.read.schema("value string").option("recursiveFileLookup", "true").text(
-            archive_dir, lineSep="\n")
-    start, end, shard = (F.nullif(F.regexp_extract("_metadata.file_path", ARCHIVED_FILE, i + 1), F.lit(NO_VALUE))
+    mounted = mounted_path(spark, archive_dir)
+    if mounted and Path(mounted).is_dir() and not path_exists(spark, f"{archive_dir}/_spark_metadata"):
+        lines = read_text_files(spark, mounted)
+    else:
+        with few_listing_tasks(spark):
+            lines = spark.read.schema("value string").option("recursiveFileLookup", "true").text(
+                archive_dir, lineSep="\n").select("value", F.col("_metadata.file_path").alias("file"))
+    start, end, shard = (F.nullif(F.regexp_extract("file", ARCHIVED_FILE, i + 1), F.lit(NO_VALUE))
                          for i in range(len(ARCHIVE_PARTITIONS)))
     return lines.select("value", start.alias("window_start"), end.alias("window_end"),
                         shard.try_cast("int").alias("shard_id"))

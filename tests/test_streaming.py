@@ -123,3 +123,19 @@ def test_text_files_are_whole_and_listed_by_few_tasks(spark, tmp_path):
     stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
     assert 0 < sum(tracker.getStageInfo(s).numTasks for s in stages) <= 8 * spark.sparkContext.defaultParallelism
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_text_files_are_read_as_spark_reads_them(spark, tmp_path):
+    # Made-up lines: an empty one, a carriage return, bytes that aren't UTF-8, no line feed at the end.
+    content = {"a=1/x.txt": b"one\n\ntwo\r\n", "a=1/b=2/y.txt": b"caf\xc3\xa9 \xff\nlast", "z.txt": b"top\n",
+               "a=1/.hidden": b"no\n", "_log/0": b"no\n", "a=3/empty.txt": b""}
+    for name, data in (content | {f"n={i}/x.txt": b"many\n" for i in range(300)}).items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(data)
+    lines = text_files.read_text_files(spark, str(tmp_path))
+    plain = spark.read.option("recursiveFileLookup", "true").text(str(tmp_path), lineSep="\n")
+    as_bytes = "cast(value as binary) as value"
+    assert sorted(bytes(r.value) for r in lines.selectExpr(as_bytes).collect()) == sorted(
+        bytes(r.value) for r in plain.selectExpr(as_bytes).collect())
+    assert lines.where("value = 'last'").first().file == f"{tmp_path}/a=1/b=2/y.txt"
+    assert topic_jobs.read_archive(spark, str(tmp_path)).inputFiles() == []
