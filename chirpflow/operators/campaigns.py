@@ -9,6 +9,28 @@ from chirpflow.operators.graph import connected_components
 from chirpflow.session import new_run_dir
 
 
+def linked_pairs(placed: DataFrame, min_texts: int) -> DataFrame:
+    """Pairs (src, dst) of accounts that both posted at least ``min_texts`` equal texts.
+
+    ``placed`` has each account's texts with their ``place``, the most common first, in one order
+    for all accounts.  Shared texts are counted as pairs are found, except for the first
+    ``min_texts - 1`` of either account.  Those few are looked up only for pairs that need them, so
+    no pair meets all texts of a busy account.
+    """
+    own, other = (placed.select(F.col("user_id").alias(name), "text", "place") for name in ("src", "dst"))
+    telling = F.col("place") >= min_texts
+    counted = own.where(telling).drop("place").join(other.where(telling).drop("place"), "text").where(
+        "src < dst").groupBy("src", "dst").agg(F.count("*").alias("n"))
+    unsure = counted.where(F.col("n") < min_texts)
+    # A text among the first of both is looked up from one side only.
+    first = unsure.join(own.where(~telling).drop("place"), "src").join(other.drop("place"), ["dst", "text"])
+    second = unsure.join(other.where(~telling).drop("place"), "dst").join(
+        own.where(telling).drop("place"), ["src", "text"])
+    looked_up = first.unionByName(second).select("src", "dst", F.lit(1).cast("long").alias("n"))
+    return counted.unionByName(looked_up).groupBy("src", "dst").agg(F.sum("n").alias("n")).where(
+        F.col("n") >= min_texts).select("src", "dst")
+
+
 def coordinated_accounts(posts: DataFrame, min_texts: int = 2) -> DataFrame:
     """Groups of accounts linked by posting at least ``min_texts`` equal texts.
 
@@ -22,8 +44,9 @@ def coordinated_accounts(posts: DataFrame, min_texts: int = 2) -> DataFrame:
     """
     spark = posts.sparkSession
     folder = new_run_dir(spark, "campaigns")
+    # Spread by text once: what follows needs no other order.
     posted = posts.where("user_id is not null").select(
-        "user_id", F.sha2(F.col("text").cast("binary"), 256).alias("text")).distinct()
+        "user_id", F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("text")).repartition("text").distinct()
     usage = posted.groupBy("text").agg(F.count("*").alias("authors")).where("authors > 1")
     posted.join(usage, "text").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
@@ -41,14 +64,8 @@ def coordinated_accounts(posts: DataFrame, min_texts: int = 2) -> DataFrame:
 
     texts = shared.join(nodes.select(F.col("node").alias("user_id")), "user_id", "left_semi")
     most_common = Window.partitionBy("user_id").orderBy(F.desc("authors"), F.desc("text"))
-    telling = texts.withColumn("place", F.row_number().over(most_common)).where(
-        F.col("place") >= min_texts).select("text", F.col("user_id").alias("src"))
-    pairs = telling.join(telling.withColumnRenamed("src", "dst"), "text").where("src < dst").select(
-        "src", "dst").distinct()
-    common = pairs.join(texts.select(F.col("user_id").alias("src"), "text"), "src").join(
-        texts.select(F.col("user_id").alias("dst"), "text"), ["dst", "text"])
-    common.groupBy("src", "dst").agg(F.count("*").alias("n")).where(F.col("n") >= min_texts).select(
-        "src", "dst").write.parquet(f"{folder}/links")
+    placed = texts.withColumn("place", F.row_number().over(most_common)).select("user_id", "text", "place")
+    linked_pairs(placed, min_texts).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
 
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.functions.text import cleaned_status_text, score_tokens
+from chirpflow.functions.text import cleaned_status_text, score_tokens, with_cleaned_text
 from chirpflow.operators import campaigns, filters, intervals
 from chirpflow.operators.labels import majority_labels
 from chirpflow.plans.common import lexicon, statuses, table
@@ -105,5 +105,6 @@ def suggest_lexicon_terms(spark: SparkSession, data_dir: str, min_authors: int =
 def coordinated_accounts(spark: SparkSession, data_dir: str, min_texts: int = 2) -> DataFrame:
     """Groups of accounts that post the same texts as one another; retweets don't count."""
     posts = statuses(spark, data_dir).where(~F.coalesce(F.col("text").startswith("RT @"), F.lit(False))).select(
-        F.col("user.id_str").alias("user_id"), cleaned_status_text("text").alias("text"))
-    return campaigns.coordinated_accounts(posts.where("text != ''"), min_texts)
+        F.col("user.id_str").alias("user_id"), "text")
+    cleaned = with_cleaned_text(posts, "cleaned").select("user_id", F.col("cleaned").alias("text"))
+    return campaigns.coordinated_accounts(cleaned.where("text != ''"), min_texts)

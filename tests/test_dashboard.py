@@ -169,6 +169,17 @@ def test_coordinated_accounts(spark, least):
     assert len(got) == len(set(got)) and {tuple(r) for r in got} == expected_groups(posts, least)
 
 
+@pytest.mark.parametrize("least", [1, 2, 3])
+def test_linked_pairs_share_enough_texts(spark, least):
+    # Made up for the test: each letter is a text, the most common first.
+    order = {"a": "vwxyz", "b": "wxz", "c": "vx", "d": "vwy"}
+    placed = [(user, text, i + 1) for user, texts in order.items() for i, text in enumerate(texts)]
+    got = campaigns.linked_pairs(
+        spark.createDataFrame(placed, "user_id string, text string, place int"), least).collect()
+    assert sorted(map(tuple, got)) == [
+        (a, b) for a, b in combinations(order, 2) if len(set(order[a]) & set(order[b])) >= least]
+
+
 def test_coordinated_accounts_of_the_tables(spark, folder):
     cleaned = enrich.clean_status_text(spark, folder)
     assert cleaned.columns == ["id_str", "cleaned_tweet"]

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from chirpflow.functions.text import (
-    clean_text, hashtags, mentions, retweet_source, strip_non_ascii, words)
+    clean_text, hashtags, mentions, retweet_source, strip_non_ascii, with_cleaned_text, words)
 
 # Input, default cleaning, cleaning without punctuation.  "<n>" stands for n spaces.
 CLEAN_CASES = [
@@ -55,3 +55,11 @@ def test_retweet_source(spark):
                                "t string")
     got = [r[0] for r in df.select(retweet_source("t")).collect()]
     assert got == ["el_tiempo", None, None, None]
+
+
+def test_filters_do_not_repeat_the_cleaning(spark):
+    texts = spark.createDataFrame([("a @b",), ("@b",), (None,)], "text string")
+    kept = with_cleaned_text(texts).where("cleaned_tweet != ''")
+    assert [r.cleaned_tweet for r in kept.collect()] == ["a"]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("://") == 1
