@@ -24,7 +24,7 @@ SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 #: Weight of an arc for a piece, and of one for a character's bytes.
 PIECE, BYTES = 1.0, 1e6
 #: Words, their parts and pairs that a Python worker remembers before it starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 600_000
 
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
@@ -131,12 +131,10 @@ class Transducer:
         words = text.split(" ")
         if "" in words or SPACE in text:
             # Pieces hold the space mark at their start only: a word starts at the spaces before it.
-            words = WORD.findall(SPACE + text.replace(" ", SPACE))
-            found = [self.ids_of(w) for w in words]
-        else:
-            found = list(map(self.words.get, words))
-            if None in found:
-                found = [self.learn(w) if ids is None else ids for w, ids in zip(words, found, strict=True)]
+            words = [w[1:] for w in WORD.findall(SPACE + text.replace(" ", SPACE))]
+        found = list(map(self.words.get, words))
+        if None in found:
+            found = [self.learn(w) if ids is None else ids for w, ids in zip(words, found, strict=True)]
         return np.frombuffer(b"".join(found), np.int32)
 
     def learn(self, word: str) -> bytes:
@@ -155,7 +153,9 @@ class Transducer:
             part = segment[a:b]
             known = self.segments.get(part)
             if known is None:
-                known = self.segments[part] = np.array(self.shortest_path(part), np.int32).tobytes()
+                known = np.array(self.shortest_path(part), np.int32).tobytes()
+                if len(part) < len(segment):  # ``words`` has the whole ones
+                    self.segments[part] = known
             ids.append(known)
         return b"".join(ids)
 

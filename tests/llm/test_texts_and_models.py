@@ -56,6 +56,13 @@ def test_transducer_equals_sentencepiece(tokenizers_dir):
         assert ours.decode(ids) == library.decode(ids)
 
 
+def test_words_are_remembered_once(tokenizers_dir):
+    ours = pieces.Transducer(tokenizers_dir("piece_bpe_32k.model"))
+    assert ours.encode("some words").tolist() == ours.encode("some words ").tolist()[:-1]
+    assert {"some", "words"} <= ours.words.keys()
+    assert not {f"{pieces.SPACE}{w}" for w in ours.words} & ours.segments.keys()
+
+
 def test_pieces_decode_to_the_text(odd_docs, no_docs, tokenizers_dir):
     model = tokenizers_dir("piece_bpe_32k.model")
     back = pieces.decode_pieces(pieces.encode_pieces(odd_docs, model), model)
