user_sentiment_profile: carry each status text once less through dedupe

Symptom: user_sentiment_profile shuffled 174 MB for 70 MB of statuses (1.03 million rows), nearly all of it while keeping the latest version of each status.
Evidence: The dedupe aggregate sent every version column twice, once as the order of versions and once as the value to keep, so each row held its text, language and source two times.
Fix: dedupe_statuses now reads text, language, source, counts and collection time from the greatest version itself, and carries only the other wanted columns beside it. Which version wins is unchanged, also for null texts and equal versions.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1932 -> 734 s, shuffle 1.77 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 66 -> 31 s, peak JVM execution memory of a task 302 -> 321 MB; at 6 GB of input CPU 9231 -> 3147 s, shuffle 10.85 -> 8.81 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.01 GB, longest task 57 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1648 -> 731 s, shuffle 1.77 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 58 -> 26 s, peak JVM execution memory of a task 302 -> 321 MB.

@@ -14,15 +14,9 @@ def id_number(c: Column | str = "id_str") -> Column:
     return c.try_cast("decimal(38,0)")
 
 
-def latest_version_key() -> Column:
-    """Order of versions of one status: later collection, then higher counts.
-
-    Versions equal on all three are the same status; the greatest text,
-    lang and source (null lowest) break what is left, so reruns agree.
-    """
-    return F.struct("collected_at", "retweet_count", "favorite_count", "text", "lang", "source")
-
-
+#: Order of versions of one status: later collection, then higher counts.
+#: Versions equal on all three are the same status; the greatest text,
+#: lang and source (null lowest) break what is left, so reruns agree.
 VERSION_COLUMNS = ["collected_at", "retweet_count", "favorite_count", "text", "lang", "source"]
 
 
@@ -32,16 +26,21 @@ def dedupe_statuses(df: DataFrame, columns: list[str] | None = None,
 
     ``columns`` limits the returned columns (all by default) and
     ``user_fields`` narrows the user struct to those fields, so the scan and
-    the shuffle carry only what the caller reads.  ``max_by`` is a partial
-    aggregate: copies collapse map-side before the shuffle.
+    the shuffle carry only what the caller reads.  The columns that order the
+    versions are read from the greatest of them; only the others are carried
+    beside that order.  Both are partial aggregates: copies collapse map-side
+    before the shuffle.
     """
     wanted = [c for c in (columns or STATUS_COLUMNS) if c != "id_str"]
     if user_fields is not None and "user" not in wanted:
         wanted.append("user")
-    carried = list(dict.fromkeys(wanted + VERSION_COLUMNS))
     src = df
     if user_fields is not None:
         src = src.withColumn("user", F.struct(*[F.col(f"user.{f}").alias(f) for f in user_fields]))
-    latest = src.groupBy("id_str").agg(
-        F.max_by(F.struct(*carried), latest_version_key()).alias("_row"))
-    return latest.select("id_str", *[F.col(f"_row.{c}").alias(c) for c in wanted])
+    version = F.struct(*VERSION_COLUMNS)
+    kept = {"_version": F.max(version)}
+    if others := [c for c in wanted if c not in VERSION_COLUMNS]:
+        kept["_others"] = F.max_by(F.struct(*others), version)
+    latest = src.groupBy("id_str").agg(*[c.alias(name) for name, c in kept.items()])
+    return latest.select("id_str", *[
+        F.col(f"{'_version' if c in VERSION_COLUMNS else '_others'}.{c}").alias(c) for c in wanted])
