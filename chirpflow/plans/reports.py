exact_duplicate_texts: two rows a status instead of three

Symptom: exact_duplicate_texts shuffled 510 MB for 70 MB of statuses (1.03 million rows).
Evidence: Two distinct counts beside other aggregates made Spark copy every status three times, each copy with a 64-character digest, and send the copies through two exchanges. The filter on the cleaned text also cleaned every text again.
Fix: Grouping sets give one row per text and status and one per text and author, keyed by the text itself; a second grouping counts them and finds the first status. The text is cleaned once. Texts that very many accounts post are still spread over all tasks. Results are unchanged, also for missing times, authors and ids.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1899 -> 637 s, shuffle 5.41 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.49 GB, longest task 139 -> 29 s, peak JVM execution memory of a task 671 -> 436 MB; at 6 GB of input CPU 9290 -> 3374 s, shuffle 32.81 -> 17.38 GB, spill 10.66 -> 0.00 GB, read 3.48 -> 2.95 GB, longest task 195 -> 52 s, peak JVM execution memory of a task 1040 -> 705 MB; with hot keys, at 1 GB of input CPU 1721 -> 699 s, shuffle 5.41 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.49 GB, longest task 130 -> 32 s, peak JVM execution memory of a task 671 -> 436 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chirpflow.functions.sentiment import Lexicon
 from chirpflow.functions.text import (
     clean_text, code_points, hashtags, mentions, retweet_source, score_tokens,
-    strip_non_ascii)
+    strip_non_ascii, with_cleaned_text)
 from chirpflow.operators import filters, ranking
 from chirpflow.operators.dedupe import dedupe_statuses as _dedupe, id_number
 from chirpflow.operators.records import add_scores
@@ -180,15 +180,21 @@ def late_status_report(spark: SparkSession, data_dir: str, threshold_seconds: in
 
 
 def exact_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = statuses(spark, data_dir).withColumn("cleaned_tweet", clean_text(strip_non_ascii("text")))
-    s = s.where(F.col("cleaned_tweet").isNotNull() & (F.col("cleaned_tweet") != ""))
-    # Rows are copied for each distinct count; a digest as the key keeps the text out of them.
-    agg = s.groupBy(F.sha2("cleaned_tweet", 256).alias("digest")).agg(
-        F.any_value("cleaned_tweet").alias("cleaned_tweet"),
-        F.count_distinct("id_str").alias("statuses"),
-        F.count_distinct("user.id_str").alias("authors"),
-        F.min_by("id_str", F.struct("created_at", id_number(), "id_str")).alias("first_id"))
-    return agg.where(F.col("statuses") >= 2).drop("digest")
+    # A missing time comes first, as nulls do in an order.
+    posted = F.coalesce(F.unix_micros("created_at"), F.lit(-(1 << 63)))
+    s = with_cleaned_text(statuses(spark, data_dir).select(
+        "id_str", F.col("user.id_str").alias("user_id"), posted.alias("posted"), "text"))
+    # One row per text and status and one per text and author: counting these needs no
+    # further copies, and a text that very many post is still spread over the tasks.
+    pairs = s.where(F.col("cleaned_tweet") != "").groupingSets(
+        [["cleaned_tweet", "id_str"], ["cleaned_tweet", "user_id"]],
+        "cleaned_tweet", "id_str", "user_id").agg(
+        F.min("posted").alias("posted"), F.grouping("id_str").alias("of_author"))
+    first = F.min(F.when(F.col("of_author") == 0, F.struct("posted", id_number(), "id_str")))
+    agg = pairs.groupBy("cleaned_tweet").agg(
+        F.count("id_str").alias("statuses"), F.count("user_id").alias("authors"),
+        first.getField("id_str").alias("first_id"))
+    return agg.where(F.col("statuses") >= 2)
 
 
 def ascii_strip_loss_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
