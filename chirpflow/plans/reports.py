polarity_histogram: clean and score each text once

Symptom: polarity_histogram took 1497 CPU seconds a GB over 1.03 million statuses, nearly all in the stage that scores texts.
Evidence: The job dropped rows whose polarity is null. Spark moved that filter below the scoring, so its condition cleaned and scored every text again; the cleaning stood three times in the plan.
Fix: Only missing and empty texts have no polarity, so the job now drops these by the text, before scoring. user_sentiment_profile had the same filter and changes with it. Results are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1746 -> 593 s, shuffle 1.35 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 80 -> 27 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 9332 -> 2690 s, shuffle 8.10 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 53 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1661 -> 639 s, shuffle 1.35 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 70 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -42,8 +42,14 @@ def scored(df: DataFrame, lex: Lexicon) -> DataFrame:
 
 
 def _scored_deduped(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
-                    user_fields: list[str] | None = None) -> DataFrame:
-    return scored(deduped(spark, data_dir, columns, user_fields), lexicon(spark, data_dir))
+                    user_fields: list[str] | None = None, with_text: bool = False) -> DataFrame:
+    """Deduplicated statuses with their scores.
+
+    Only null and '' texts have null scores.  ``with_text`` drops them by the text: a filter on
+    a score would clean and score every text once more.
+    """
+    s = deduped(spark, data_dir, columns, user_fields)
+    return scored(s.where(F.col("text") != "") if with_text else s, lexicon(spark, data_dir))
 
 
 def sentiment_by_day_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +99,7 @@ def user_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_sentiment_profile(spark: SparkSession, data_dir: str,
                            min_statuses: int = 5) -> DataFrame:
-    s = _scored_deduped(spark, data_dir, ["text"], ["id_str"]).where(F.col("polarity").isNotNull())
+    s = _scored_deduped(spark, data_dir, ["text"], ["id_str"], with_text=True)
     agg = s.groupBy(F.col("user.id_str").alias("user_id")).agg(
         F.count(F.lit(1)).alias("scored"), F.avg("polarity").alias("avg_polarity"),
         F.avg("subjectivity").alias("avg_subjectivity"))
@@ -106,7 +112,7 @@ POLARITY_BINS = 8
 def polarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight equal polarity bins over [-1, 1]; polarity 1 falls in the last bin."""
     width = 2.0 / POLARITY_BINS
-    s = _scored_deduped(spark, data_dir, ["text"]).where(F.col("polarity").isNotNull())
+    s = _scored_deduped(spark, data_dir, ["text"], with_text=True)
     b = F.least(F.floor((F.col("polarity") + 1.0) / width), F.lit(POLARITY_BINS - 1))
     counts = s.groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("statuses"))
     bins = spark.range(POLARITY_BINS).select(F.col("id").cast("int").alias("bin"))
