polarity_histogram: faster test for symbols when cleaning texts

Symptom: With each text cleaned once, polarity_histogram still took 568 CPU seconds a GB, and cleaning was a large part of it.
Evidence: Timed alone, the costliest part of the cleaning pattern was its class for symbols, [^0-9A-Za-z \t]. It is tried at every character, and Java tests its ranges one after another.
Fix: The class now says \p{Alnum}, which Java looks up in a table and which means the same ASCII letters and digits; a test compares them over all characters of the basic plane. Every job that cleans status texts uses this pattern.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1746 -> 593 s, shuffle 1.35 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 80 -> 27 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 9332 -> 2690 s, shuffle 8.10 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 53 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1661 -> 639 s, shuffle 1.35 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 70 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -17,11 +17,14 @@ WHITESPACE_RUN = WHITESPACE_CLASS + "+"
 # A link starts where a word does or where the last match ended; trying every letter
 # of a long word would take quadratic time.
 LINK = "(?:(?<!\\w)|\\G)\\w+://[^\\x09-\\x0D\\x1C-\\x20]+"
+# Neither an ASCII letter or digit nor a space or tab.  It is tried at every character, and
+# Java looks \p{Alnum} up in a table but tests each range of [0-9A-Za-z] in turn.
+SYMBOL = "[^\\p{Alnum} \\t]"
 # Mentions, a non-alphanumeric character followed by exactly 33 spaces, and URLs,
 # tried in this order at each position (one left-to-right pass).
-NOISE = "@[A-Za-z0-9]+|[^0-9A-Za-z \\t] {33}|" + LINK
+NOISE = "@[A-Za-z0-9]+|" + SYMBOL + " {33}|" + LINK
 # The same with every punctuation or symbol character removed as well.
-NOISE_PUNCT = "@[A-Za-z0-9]+|[^0-9A-Za-z \\t]|" + LINK
+NOISE_PUNCT = "@[A-Za-z0-9]+|" + SYMBOL + "|" + LINK
 # Tokens the sentiment scorer and the word reports look at (lower-cased text).
 SCORE_TOKEN = "[a-z]+(?:'[a-z]+)?"
 # Words for the tokenizer: runs of Unicode letters, digits, underscores and apostrophes.

@@ -1,7 +1,9 @@
+import string
+
 from pyspark.sql import functions as F
 
 from chirpflow.functions.text import (
-    clean_text, hashtags, mentions, retweet_source, strip_non_ascii, with_cleaned_text, words)
+    SYMBOL, clean_text, hashtags, mentions, retweet_source, strip_non_ascii, with_cleaned_text, words)
 
 # Input, default cleaning, cleaning without punctuation.  "<n>" stands for n spaces.
 CLEAN_CASES = [
@@ -34,6 +36,13 @@ def test_clean_text_cases(spark):
         assert (row.a, row.b) == (case[1], case[2]), case[0]
 
 
+def test_symbols_are_all_but_ascii_letters_digits_space_and_tab(spark):
+    every = "".join(map(chr, [*range(1, 0xD800), *range(0xE000, 0x10000), 0x1F600]))
+    df = spark.createDataFrame([(every,)], "t string")
+    kept = df.select(F.regexp_replace("t", F.lit(SYMBOL), F.lit(""))).first()[0]
+    assert kept == "\t " + string.digits + string.ascii_uppercase + string.ascii_lowercase
+
+
 def test_strip_non_ascii(spark):
     df = spark.createDataFrame([("Bogotá",), ("Periodista ✍",), ("😀",), ("",), (None,)], "t string")
     got = [r[0] for r in df.select(strip_non_ascii("t")).collect()]
